@@ -12,7 +12,7 @@ consecutive frame ids, so no task ever holds more than one block of one
 entity however much data a single player or the ball carries.  The last
 frame of every block is copied into the next block so the first frame of a
 block still sees its predecessor.  De-duplication and the lag run in the
-same stage on that single shuffle.
+same stage on that single shuffle and share one sort.
 """
 
 from __future__ import annotations
@@ -47,9 +47,11 @@ def clean_frames(tracking: DataFrame, *, block: int = FRAME_BLOCK) -> DataFrame:
     """De-duplicate live frames, blocked for the speed window.
 
     Rows identical in every column count once; a (game, player, frame) key
-    held by differing rows is dropped whole.  Returns the tracking columns
-    plus ``_blk`` (shuffle block) and ``_own`` (false for the copy of a
-    block's last frame carried into the next block).
+    held by differing rows is dropped whole.  Both are decided by one window
+    over the key (the smallest and largest row of a key are equal exactly
+    when all its rows are), which shares its sort with the speed window.
+    Returns the tracking columns plus ``_blk`` (shuffle block) and ``_own``
+    (false for the copy of a block's last frame carried into the next block).
     """
     require_columns(tracking, TRACKING_COLUMNS, "tracking")
     rows = live_frames(tracking).select(*TRACKING_COLUMNS)
@@ -58,10 +60,17 @@ def clean_frames(tracking: DataFrame, *, block: int = FRAME_BLOCK) -> DataFrame:
     rows = rows.withColumn("_home", blk).withColumn(
         "_blk", F.explode(F.when(last_of_block, F.array(blk, blk + 1)).otherwise(F.array(blk)))
     )
-    rows = rows.repartition("game_id", "player_id", "_blk").dropDuplicates()
-    per_key = Window.partitionBy("game_id", "player_id", "_blk", "frame_id")
-    rows = rows.withColumn("_copies", F.count(F.lit(1)).over(per_key)).where(F.col("_copies") == 1)
-    return rows.withColumn("_own", F.col("_home") == F.col("_blk")).drop("_copies", "_home")
+    rows = rows.repartition("game_id", "player_id", "_blk")
+    others = [c for c in TRACKING_COLUMNS if c not in ("game_id", "player_id", "frame_id")]
+    row = F.struct(*[F.col(c) for c in others])
+    per_key = Window.partitionBy("game_id", "player_id", "_blk", "frame_id").orderBy("frame_id")
+    whole_key = per_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = (
+        rows.withColumn("_first", F.row_number().over(per_key))
+        .withColumn("_same", F.min(row).over(whole_key).eqNullSafe(F.max(row).over(whole_key)))
+        .where((F.col("_first") == 1) & F.col("_same"))
+    )
+    return rows.withColumn("_own", F.col("_home") == F.col("_blk")).drop("_first", "_same", "_home")
 
 
 def frame_speed(tracking: DataFrame, cfg: HsrConfig = PUBLISHED, *, keep_all: bool = False) -> DataFrame:
@@ -72,20 +81,22 @@ def frame_speed(tracking: DataFrame, cfg: HsrConfig = PUBLISHED, *, keep_all: bo
     at ``frame_id - 1`` in the same game.  NULL when that frame is missing
     or a coordinate is NULL or NaN; values above the cap are clipped.
     """
-    rows = clean_frames(tracking)
     w = Window.partitionBy("game_id", "player_id", "_blk").orderBy("frame_id")
-    prev_frame = F.lag("frame_id").over(w)
-    px = F.lag("x").over(w).cast("double")
-    py = F.lag("y").over(w).cast("double")
-    x = F.col("x").cast("double")
-    y = F.col("y").cast("double")
+    rows = (
+        clean_frames(tracking)
+        .withColumn("_pf", F.lag("frame_id").over(w))
+        .withColumn("_px", F.lag("x").over(w))
+        .withColumn("_py", F.lag("y").over(w))
+    )
+    x, y = F.col("x").cast("double"), F.col("y").cast("double")
+    px, py = F.col("_px").cast("double"), F.col("_py").cast("double")
     dx = x - px
     dy = y - py
     raw = F.sqrt(dx * dx + dy * dy) * F.lit(cfg.kmh_per_metre_frame)
-    valid = (prev_frame == F.col("frame_id") - 1) & is_finite(x) & is_finite(y) & is_finite(px) & is_finite(py)
+    valid = (F.col("_pf") == F.col("frame_id") - 1) & is_finite(x) & is_finite(y) & is_finite(px) & is_finite(py)
     cap = F.lit(float(cfg.speed_cap_kmh))
     speed = F.when(valid, F.when(raw > cap, cap).otherwise(raw))
-    out = rows.withColumn("speed_kmh", speed).where(F.col("_own"))
+    out = rows.withColumn("speed_kmh", speed).where(F.col("_own")).drop("_pf", "_px", "_py")
     if keep_all:
         return out.drop("_own")
     return out.select(*SPEED_COLUMNS)

@@ -1,124 +1,18 @@
-"""Jobs for dimensions, gold marts, reports, dashboard views, zones and match analytics.
-
-:class:`GoldContext` plans the shared inputs once per job: frame speeds,
-top speeds and runs are checkpointed (reliably, to the session's checkpoint
-folder) so every branch of a report reads them instead of recomputing the
-frame windows, and lineage stays short.
-"""
+"""Jobs for dimensions, gold marts, reports, dashboard views, zones and match analytics."""
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DASHBOARD_PCT, PUBLISHED
 from ..operators import dashboard as dash
 from ..operators import matches as mt
 from ..operators import reports as rp
 from ..operators import zones as zn
-from ..operators.dimensions import (
-    match_catalog,
-    match_export_rows,
-    match_metadata_flat,
-    player_lookup,
-    position_groups,
-    roster_players,
-    team_lookup,
-)
-from ..operators.kinematics import frame_speed, player_vmax, tag_frames
-from ..operators.marts import comparison_mart, enriched_runs, player_summary_mart
-from ..operators.runs import absolute_run_counts, relative_runs
+from ..operators.dimensions import match_catalog, match_export_rows, match_metadata_flat, roster_players
 from ..schemas import MATCH_EXPORT
-from ..session import checkpoint_dir
 from ..sources.tables import Lake, export_csv, read_csv_export, read_table
-
-
-class GoldContext:
-    """Shared, lazily built inputs of the gold-layer jobs for one source folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, cfg=PUBLISHED, pct: float = DASHBOARD_PCT,
-                 frames: DataFrame | None = None):
-        self.spark = spark
-        self.data_dir = data_dir
-        self.cfg = cfg
-        self.pct = pct
-        self._frames = frames
-        checkpoint_dir(spark)
-
-    def table(self, name: str) -> DataFrame:
-        if name == "tracking" and self._frames is not None:
-            return self._frames
-        return read_table(self.spark, self.data_dir, name)
-
-    @cached_property
-    def speeds(self) -> DataFrame:
-        return frame_speed(self.table("tracking"), self.cfg).checkpoint()
-
-    @cached_property
-    def vmax(self) -> DataFrame:
-        return player_vmax(self.speeds, self.cfg).checkpoint()
-
-    @cached_property
-    def runs(self) -> DataFrame:
-        return relative_runs(tag_frames(self.speeds, self.vmax), self.cfg).checkpoint()
-
-    @cached_property
-    def abs_counts(self) -> DataFrame:
-        return absolute_run_counts(self.speeds, self.cfg).checkpoint()
-
-    @cached_property
-    def flat(self) -> DataFrame:
-        return match_metadata_flat(self.table("matches"))
-
-    @cached_property
-    def export_rows(self) -> DataFrame:
-        return match_export_rows(self.flat)
-
-    @cached_property
-    def teams(self) -> DataFrame:
-        return team_lookup(self.flat)
-
-    @cached_property
-    def players(self) -> DataFrame:
-        return player_lookup(self.table("rosters"), self.flat, self.teams)
-
-    @cached_property
-    def groups(self) -> DataFrame:
-        return position_groups(self.players)
-
-    @cached_property
-    def enriched(self) -> DataFrame:
-        return enriched_runs(self.runs, self.players, self.flat)
-
-    @cached_property
-    def comparison(self) -> DataFrame:
-        return comparison_mart(self.vmax, self.runs, self.abs_counts, self.players)
-
-    @cached_property
-    def summary(self) -> DataFrame:
-        return player_summary_mart(self.runs, self.vmax, self.players)
-
-    @cached_property
-    def qualifying(self) -> DataFrame:
-        return dash.qualifying_runs(self.enriched, self.pct)
-
-    @cached_property
-    def dynamic(self) -> DataFrame:
-        return dash.dynamic_summary(self.summary, self.qualifying, self.pct)
-
-    @cached_property
-    def dynamic_comparison(self) -> DataFrame:
-        return dash.dynamic_comparison(self.comparison, self.qualifying, self.abs_counts, self.pct)
-
-    @cached_property
-    def cohort(self) -> DataFrame:
-        return dash.filter_cohort(self.summary, self.dynamic, self.groups)
-
-    @cached_property
-    def cohort_runs(self) -> DataFrame:
-        return dash.cohort_runs(self.qualifying, self.players, self.groups)
+from .context import JobContext
 
 
 # Dimensions ---------------------------------------------------------------
@@ -151,24 +45,24 @@ def roster_players_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return GoldContext(spark, data_dir).teams
+    return JobContext(spark, data_dir).teams
 
 
 def player_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return GoldContext(spark, data_dir).players
+    return JobContext(spark, data_dir).players
 
 
 def position_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return GoldContext(spark, data_dir).groups
+    return JobContext(spark, data_dir).groups
 
 
 def match_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return match_catalog(GoldContext(spark, data_dir).export_rows)
+    return match_catalog(JobContext(spark, data_dir).export_rows)
 
 
 # Gold marts ---------------------------------------------------------------
 
-def write_gold(ctx: GoldContext, lake: Lake, suffix: str = "") -> DataFrame:
+def write_gold(ctx: JobContext, lake: Lake, suffix: str = "") -> DataFrame:
     """Write the enriched run table, both marts and the flat-rule counts, and export each as one CSV."""
     runs = lake.write(ctx.enriched, f"gold/hsr_runs{suffix}", partition_by=("game_id",))
     comparison = lake.write(ctx.comparison, f"gold/hsr_comparison{suffix}")
@@ -184,92 +78,92 @@ def write_gold(ctx: GoldContext, lake: Lake, suffix: str = "") -> DataFrame:
 
 def gold_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold layer: enriched runs plus comparison, summary and flat-count marts and their exports."""
-    ctx = GoldContext(spark, data_dir)
+    ctx = JobContext(spark, data_dir)
     return write_gold(ctx, Lake.for_source(spark, data_dir))
 
 
 def comparison_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ctx = GoldContext(spark, data_dir)
+    ctx = JobContext(spark, data_dir)
     return Lake.for_source(spark, data_dir).write(ctx.comparison, "gold/hsr_comparison")
 
 
 def player_summary_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ctx = GoldContext(spark, data_dir)
+    ctx = JobContext(spark, data_dir)
     return Lake.for_source(spark, data_dir).write(ctx.summary, "gold/hsr_player_summary")
 
 
 # Reports ------------------------------------------------------------------
 
 def fastest_players_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ctx = GoldContext(spark, data_dir)
+    ctx = JobContext(spark, data_dir)
     return rp.fastest_players(ctx.vmax, ctx.players)
 
 
 def position_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.position_report(GoldContext(spark, data_dir).summary)
+    return rp.position_report(JobContext(spark, data_dir).summary)
 
 
 def team_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.team_report(GoldContext(spark, data_dir).summary)
+    return rp.team_report(JobContext(spark, data_dir).summary)
 
 
 def team_outperformance_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.team_outperformance(GoldContext(spark, data_dir).comparison)
+    return rp.team_outperformance(JobContext(spark, data_dir).comparison)
 
 
 def top_players_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.top_players(GoldContext(spark, data_dir).summary)
+    return rp.top_players(JobContext(spark, data_dir).summary)
 
 
 def most_affected_players_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.most_affected(GoldContext(spark, data_dir).comparison)
+    return rp.most_affected(JobContext(spark, data_dir).comparison)
 
 
 def category_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.category_counts(GoldContext(spark, data_dir).comparison)
+    return rp.category_counts(JobContext(spark, data_dir).comparison)
 
 
 # Dashboard views ----------------------------------------------------------
 
 def qualifying_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return GoldContext(spark, data_dir).qualifying.select(*dash.QUALIFYING_COLUMNS)
+    return JobContext(spark, data_dir).qualifying.select(*dash.QUALIFYING_COLUMNS)
 
 
 def dynamic_player_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return GoldContext(spark, data_dir).dynamic
+    return JobContext(spark, data_dir).dynamic
 
 
 def dynamic_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return GoldContext(spark, data_dir).dynamic_comparison
+    return JobContext(spark, data_dir).dynamic_comparison
 
 
 def cohort_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return GoldContext(spark, data_dir).cohort
+    return JobContext(spark, data_dir).cohort
 
 
 def headline_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ctx = GoldContext(spark, data_dir)
+    ctx = JobContext(spark, data_dir)
     return dash.headline_kpis(ctx.cohort, ctx.pct)
 
 
 def player_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dash.player_table(GoldContext(spark, data_dir).cohort)
+    return dash.player_table(JobContext(spark, data_dir).cohort)
 
 
 def team_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dash.team_profile(GoldContext(spark, data_dir).cohort)
+    return dash.team_profile(JobContext(spark, data_dir).cohort)
 
 
 def position_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dash.position_profile(GoldContext(spark, data_dir).cohort)
+    return dash.position_profile(JobContext(spark, data_dir).cohort)
 
 
 def position_radar_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dash.position_radar(dash.position_profile(GoldContext(spark, data_dir).cohort))
+    return dash.position_radar(dash.position_profile(JobContext(spark, data_dir).cohort))
 
 
 def delta_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ctx = GoldContext(spark, data_dir)
+    ctx = JobContext(spark, data_dir)
     mart = ctx.comparison.select("player_id", "team_short", "n_games")
     players = ctx.dynamic_comparison.join(mart, "player_id").join(ctx.groups.select("player_id", "pos"),
                                                                     "player_id", "left")
@@ -280,65 +174,65 @@ def delta_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return GoldContext(spark, data_dir).cohort_runs
+    return JobContext(spark, data_dir).cohort_runs
 
 
 # Zones --------------------------------------------------------------------
 
 def thirds_by_position_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zn.thirds_by_position(GoldContext(spark, data_dir).enriched)
+    return zn.thirds_by_position(JobContext(spark, data_dir).enriched)
 
 
 def thirds_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zn.thirds_summary(GoldContext(spark, data_dir).enriched)
+    return zn.thirds_summary(JobContext(spark, data_dir).enriched)
 
 
 def thirds_by_group_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ctx = GoldContext(spark, data_dir)
+    ctx = JobContext(spark, data_dir)
     return zn.thirds_by_group(ctx.enriched, ctx.groups)
 
 
 def zone_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zn.zone_grid(GoldContext(spark, data_dir).cohort_runs)
+    return zn.zone_grid(JobContext(spark, data_dir).cohort_runs)
 
 
 def match_zone_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zn.zone_grid(GoldContext(spark, data_dir).cohort_runs, by=["game_id"])
+    return zn.zone_grid(JobContext(spark, data_dir).cohort_runs, by=["game_id"])
 
 
 def player_zone_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zn.player_zone_grid(GoldContext(spark, data_dir).qualifying)
+    return zn.player_zone_grid(JobContext(spark, data_dir).qualifying)
 
 
 def player_top_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zn.player_top_zones(zn.player_zone_grid(GoldContext(spark, data_dir).qualifying))
+    return zn.player_top_zones(zn.player_zone_grid(JobContext(spark, data_dir).qualifying))
 
 
 # Matches and phases -------------------------------------------------------
 
 def match_top_performers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ctx = GoldContext(spark, data_dir)
+    ctx = JobContext(spark, data_dir)
     return mt.match_top_performers(ctx.cohort_runs, ctx.players)
 
 
 def match_team_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mt.match_team_comparison(GoldContext(spark, data_dir).cohort_runs)
+    return mt.match_team_comparison(JobContext(spark, data_dir).cohort_runs)
 
 
 def match_position_breakdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mt.match_position_breakdown(GoldContext(spark, data_dir).cohort_runs)
+    return mt.match_position_breakdown(JobContext(spark, data_dir).cohort_runs)
 
 
 def phase_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ctx = GoldContext(spark, data_dir)
+    ctx = JobContext(spark, data_dir)
     return mt.phase_summary(ctx.cohort_runs, ctx.export_rows)
 
 
 def weekly_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ctx = GoldContext(spark, data_dir)
+    ctx = JobContext(spark, data_dir)
     return mt.weekly_trend(ctx.qualifying, ctx.export_rows)
 
 
 def phase_by_position_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ctx = GoldContext(spark, data_dir)
+    ctx = JobContext(spark, data_dir)
     return mt.phase_by_position(ctx.cohort_runs, ctx.export_rows)

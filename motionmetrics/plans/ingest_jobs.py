@@ -156,11 +156,12 @@ def incremental_silver_refresh_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def layers_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze, silver and gold end to end from the landed files; returns the audit of what was written."""
-    from .gold_jobs import GoldContext, write_gold
+    from .context import JobContext
+    from .gold_jobs import write_gold
 
     lake = Lake.for_source(spark, data_dir)
     frames = combined_frames(spark, data_dir, lake)
-    ctx = GoldContext(spark, data_dir, frames=frames)
+    ctx = JobContext(spark, data_dir, frames=frames)
     lake.write(ctx.speeds, "silver/frame_speed_all", partition_by=("game_id",))
     lake.write(ctx.vmax, "silver/vmax_per_player_all")
     lake.write(tag_frames(ctx.speeds, ctx.vmax), "silver/tracking_silver_all", partition_by=("game_id",))

@@ -31,7 +31,8 @@ from ..operators.runs import (
     run_summary,
 )
 from ..operators.segments import segment_runs
-from ..sources.tables import Lake, read_table
+from ..sources.tables import Lake, export_csv, read_table
+from .context import JobContext
 
 
 def tracking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,18 +40,18 @@ def tracking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speeds_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return frame_speed(tracking(spark, data_dir))
+    """Frame speeds, checkpointed so that every later use reads them instead of recomputing."""
+    return JobContext(spark, data_dir).speeds
 
 
 def frame_speed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed of every live frame and entity, ball included."""
-    return speeds_of(spark, data_dir)
+    return frame_speed(tracking(spark, data_dir))
 
 
 def player_vmax_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled 99.9th-percentile top speed per player, written as the v-max table."""
-    vmax = player_vmax(speeds_of(spark, data_dir), PUBLISHED)
-    return Lake.for_source(spark, data_dir).write(vmax, "silver/vmax_per_player")
+    return Lake.for_source(spark, data_dir).write(JobContext(spark, data_dir).vmax, "silver/vmax_per_player")
 
 
 def player_game_vmax_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,16 +88,15 @@ def silver_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def published_runs(spark: SparkSession, data_dir: str):
-    """(speeds, v-max, relative runs) under the published parameters, lazily planned."""
-    speeds = speeds_of(spark, data_dir)
-    vmax = player_vmax(speeds, PUBLISHED)
-    runs = relative_runs(tag_frames(speeds, vmax), PUBLISHED)
-    return speeds, vmax, runs
+    """(speeds, v-max, relative runs) under the published parameters, each checkpointed."""
+    ctx = JobContext(spark, data_dir)
+    return ctx.speeds, ctx.vmax, ctx.runs
 
 
 def relative_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-speed runs relative to each player's own top speed."""
-    return published_runs(spark, data_dir)[2]
+    ctx = JobContext(spark, data_dir)
+    return relative_runs(tag_frames(ctx.speeds, ctx.vmax), PUBLISHED)
 
 
 def absolute_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +109,6 @@ def absolute_run_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = absolute_run_counts(speeds_of(spark, data_dir), PUBLISHED)
     lake = Lake.for_source(spark, data_dir)
     stored = lake.write(counts, "gold/hsr_absolute_runs")
-    from ..sources.tables import export_csv
-
     export_csv(stored, lake.path("exports/hsr_absolute_runs.csv"), order_by=["player_id"])
     return stored
 
@@ -155,8 +153,8 @@ def match_definition_comparison_job(spark: SparkSession, data_dir: str) -> DataF
 
 def frame_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of speed-bearing frames that are high-speed under each definition."""
-    speeds = speeds_of(spark, data_dir)
-    vmax = player_vmax(speeds, PUBLISHED)
+    ctx = JobContext(spark, data_dir)
+    speeds, vmax = ctx.speeds, ctx.vmax
     tagged = tag_frames(speeds, vmax)
     counts = tagged.agg(
         F.count(F.lit(1)).alias("n_frames"),
@@ -209,8 +207,8 @@ def threshold_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     qualifies for every sweep threshold its speed reaches, so one
     segmentation keyed by the threshold covers the whole sweep.
     """
-    speeds = speeds_of(spark, data_dir)
-    vmax = player_vmax(speeds, PUBLISHED)
+    ctx = JobContext(spark, data_dir)
+    speeds, vmax = ctx.speeds, ctx.vmax
     frames = speeds.where(F.col("speed_kmh").isNotNull()).join(
         vmax.where(~F.col("low_confidence")).select("player_id", "vmax_kmh"), "player_id"
     )
