@@ -15,7 +15,8 @@ SQL_DIR = Path(__file__).resolve().parent
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    """Jobs with reference SQL (files starting with ``_`` are shared building blocks)."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
 @lru_cache(maxsize=None)
