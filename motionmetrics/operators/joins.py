@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..sources.tables import stage_table
 
 # Largest small side, in rows, that is shipped to every executor.
 BROADCAST_ROW_LIMIT = 500_000
 
 
 def materialize_small(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint a result expected to be small and return it with its row count.
+    """Stage a result expected to be small and return it with its row count.
 
-    The checkpoint is reliable (written to the session's checkpoint folder),
-    so the count costs no second evaluation and the lineage is cut.
+    The stored copy lies in the session's checkpoint folder, so the count
+    costs no second evaluation and the lineage is cut.
     """
-    checkpoint_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
+    stored = stage_table(df, "small")
     return stored, stored.count()
 
 

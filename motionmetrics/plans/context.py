@@ -1,10 +1,10 @@
 """Shared inputs of the jobs over one source folder.
 
 :class:`JobContext` plans each shared input once per job.  Frame speeds, top
-speeds and runs are checkpointed (reliably, to the session's checkpoint
-folder): every branch of a job then reads the stored result instead of
-recomputing the frame windows, and lineage stays short, so a lost executor
-only costs the work since the last checkpoint.
+speeds and runs are staged as Parquet under the session's checkpoint folder:
+every branch of a job then reads the stored result (with column pruning and
+filter pushdown) instead of recomputing the frame windows, and lineage stays
+short, so a lost executor only costs the work since the last stage.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from ..operators.kinematics import frame_speed, player_vmax, tag_frames
 from ..operators.marts import comparison_mart, enriched_runs, player_summary_mart
 from ..operators.runs import absolute_run_counts, relative_runs
 from ..session import checkpoint_dir
-from ..sources.tables import read_table
+from ..sources.tables import read_table, stage_table
 
 
 class JobContext:
@@ -42,19 +42,19 @@ class JobContext:
 
     @cached_property
     def speeds(self) -> DataFrame:
-        return frame_speed(self.table("tracking"), self.cfg).checkpoint()
+        return stage_table(frame_speed(self.table("tracking"), self.cfg), "frame_speed")
 
     @cached_property
     def vmax(self) -> DataFrame:
-        return player_vmax(self.speeds, self.cfg).checkpoint()
+        return stage_table(player_vmax(self.speeds, self.cfg), "vmax")
 
     @cached_property
     def runs(self) -> DataFrame:
-        return relative_runs(tag_frames(self.speeds, self.vmax), self.cfg).checkpoint()
+        return stage_table(relative_runs(tag_frames(self.speeds, self.vmax), self.cfg), "relative_runs")
 
     @cached_property
     def abs_counts(self) -> DataFrame:
-        return absolute_run_counts(self.speeds, self.cfg).checkpoint()
+        return stage_table(absolute_run_counts(self.speeds, self.cfg), "absolute_counts")
 
     @cached_property
     def flat(self) -> DataFrame:

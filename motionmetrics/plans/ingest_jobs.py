@@ -84,27 +84,47 @@ def game_periods_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tracking_audit(frames: DataFrame) -> DataFrame:
-    """Rows, frames, players and repeated keys per game plus one total row (game_id NULL)."""
-    per = frames.rollup("game_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.countDistinct("game_id", "frame_id").alias("n_frames"),
-        F.countDistinct(F.when(F.col("player_id") != F.lit(BALL_ID), F.col("player_id"))).alias("n_players"),
-        F.countDistinct("game_id").alias("n_games"),
-    )
+    """Rows, frames, players and repeated keys per game plus one total row (game_id NULL).
+
+    Everything starts from one aggregate per (game, player, frame) key with
+    map-side combining: its row count, and the smallest and largest row
+    (they differ exactly when the key's rows are not all identical).  The
+    per-game figures are sums and distinct counts over that keyed table, so
+    no step expands or gathers the rows of one game.
+    """
     others = [c for c in frames.columns if c not in ("game_id", "player_id", "frame_id")]
+    row = F.struct(*[F.col(c) for c in others])
     keys = frames.groupBy("game_id", "player_id", "frame_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.countDistinct(F.struct(*others)).alias("_versions")
+        F.count(F.lit(1)).alias("_rows"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
     )
-    rep = keys.rollup("game_id").agg(
+    per_game = keys.groupBy("game_id").agg(
+        F.sum("_rows").alias("n_rows"),
         F.count_if(F.col("_rows") > 1).alias("n_repeated_keys"),
-        F.count_if(F.col("_versions") > 1).alias("n_conflicting_keys"),
+        F.count_if(~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("n_conflicting_keys"),
+    )
+    frames_per_game = keys.select("game_id", "frame_id").distinct().groupBy("game_id").agg(
+        F.count(F.lit(1)).alias("n_frames")
+    )
+    players = keys.where(F.col("player_id") != F.lit(BALL_ID)).select("game_id", "player_id").distinct()
+    players_per_game = players.groupBy("game_id").agg(F.count(F.lit(1)).alias("n_players"))
+    games = (
+        per_game.join(frames_per_game, "game_id", "left")
+        .join(players_per_game, "game_id", "left")
+        .select(
+            "game_id", "n_rows", "n_frames", F.coalesce("n_players", F.lit(0)).alias("n_players"),
+            F.lit(1).cast("long").alias("n_games"), "n_repeated_keys", "n_conflicting_keys",
+        )
+    )
+    sums = games.agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_frames").alias("n_frames"), F.count(F.lit(1)).alias("n_games"),
+        F.sum("n_repeated_keys").alias("n_repeated_keys"), F.sum("n_conflicting_keys").alias("n_conflicting_keys"),
     )
-    out = per.join(rep, per["game_id"].eqNullSafe(rep["game_id"]), "left").select(
-        per["game_id"], "n_rows", "n_frames", "n_players", "n_games",
-        F.coalesce("n_repeated_keys", F.lit(0)).alias("n_repeated_keys"),
-        F.coalesce("n_conflicting_keys", F.lit(0)).alias("n_conflicting_keys"),
+    distinct_players = players.agg(F.countDistinct("player_id").alias("n_players"))
+    total = sums.withColumn("_one", F.lit(1)).join(distinct_players.withColumn("_one", F.lit(1)), "_one").select(
+        F.lit(None).cast("string").alias("game_id"), "n_rows", "n_frames", "n_players", "n_games",
+        "n_repeated_keys", "n_conflicting_keys",
     )
-    return out
+    return games.unionByName(total)
 
 
 def tracking_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:

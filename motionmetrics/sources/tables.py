@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import lake_root
+from ..session import checkpoint_dir, checkpoint_root, lake_root
 
 WRITE_LOG = T.StructType(
     [
@@ -113,6 +114,20 @@ class Lake:
         return self.spark.read.schema(WRITE_LOG).parquet(self.path("_write_log"))
 
 
+def stage_table(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write an intermediate result as Parquet under the checkpoint folder and read it back.
+
+    Like a reliable checkpoint this cuts the lineage (a lost executor does not
+    recompute upstream work), and the stored copy is columnar: later scans
+    read only the columns they need and push filters down.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    path = f"{checkpoint_root(spark)}/staged/{label}-{uuid.uuid4().hex}"
+    df.write.mode("error").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def export_csv(df: DataFrame, path: str, *, order_by=None) -> str:
     """Write a small mart as a single CSV file with a header row (folder with one part file)."""
     one = df.repartition(1)
