@@ -19,9 +19,13 @@ from ..functions import round_half_up
 from .runs import categorize
 
 
-def qualifying_runs(enriched: DataFrame, pct: float = DASHBOARD_PCT) -> DataFrame:
-    """Runs whose peak reaches ``pct`` of the player's top speed."""
-    return enriched.where(F.col("pct_of_vmax") >= F.lit(pct))
+def qualifying_runs(enriched: DataFrame, pct: float = DASHBOARD_PCT, game_id: str | None = None) -> DataFrame:
+    """Runs whose peak reaches ``pct`` of the player's top speed, optionally of one match.
+
+    On a run table partitioned by game_id the match filter prunes partitions.
+    """
+    runs = enriched.where(F.col("pct_of_vmax") >= F.lit(pct))
+    return runs if game_id is None else runs.where(F.col("game_id") == F.lit(game_id))
 
 
 QUALIFYING_COLUMNS = [
