@@ -8,7 +8,8 @@ frames.  Instead:
    combined, at most a few hundred rows per group);
 2. cumulative bin counts locate the bins holding the two ranks that the
    linear interpolation needs;
-3. only the values in those bins are joined back and ranked exactly.
+3. only the values in those bins are joined back, collapsed to (value,
+   count) and ranked exactly by cumulative counts.
 
 The result equals the linear-interpolation percentile
 ``s[floor h] + (h - floor h) * (s[ceil h] - s[floor h])`` with
@@ -61,18 +62,29 @@ def exact_percentiles(
     target_bins = targets.select(*keys, "_bin", "_below").distinct()
 
     cand = join_checked(vals, target_bins, keys + ["_bin"])
-    in_bin = Window.partitionBy(*keys, "_bin").orderBy("_v")
-    ranked = cand.withColumn("_rank", F.col("_below") + F.row_number().over(in_bin) - 1).select(
-        *keys, "_rank", "_v"
-    )
+    # Equal values collapse into one (value, count) row before ranking, so a bin
+    # holding many identical readings (such as clipped ones) stays one row.
+    distinct_vals = cand.groupBy(*keys, "_bin", "_below", "_v").agg(F.count(F.lit(1)).alias("_k"))
+    in_bin = Window.partitionBy(*keys, "_bin").orderBy("_v").rowsBetween(Window.unboundedPreceding,
+                                                                         Window.currentRow)
+    spans = distinct_vals.withColumn("_last", F.col("_below") + F.sum("_k").over(in_bin) - 1).withColumn(
+        "_first", F.col("_last") - F.col("_k") + 1
+    ).select(*keys, "_first", "_last", "_v")
 
     wanted = (
         targets.groupBy(*keys, "percentile")
         .agg(F.first("n").alias("n"), F.first("_h").alias("_h"), F.first("_lo").alias("_lo"),
              F.first("_hi").alias("_hi"))
     )
-    lo = ranked.select(*keys, F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = ranked.select(*keys, F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
-    out = wanted.join(lo, keys + ["_lo"], "left").join(hi, keys + ["_hi"], "left")
+
+    def value_at(rank_col: str, alias: str) -> DataFrame:
+        hit = wanted.select(*keys, "percentile", rank_col).join(spans, keys).where(
+            (F.col("_first") <= F.col(rank_col)) & (F.col(rank_col) <= F.col("_last"))
+        )
+        return hit.select(*keys, "percentile", F.col("_v").alias(alias))
+
+    out = wanted.join(value_at("_lo", "_vlo"), keys + ["percentile"], "left").join(
+        value_at("_hi", "_vhi"), keys + ["percentile"], "left"
+    )
     value = F.col("_vlo") + (F.col("_h") - F.col("_lo").cast("double")) * (F.col("_vhi") - F.col("_vlo"))
     return out.select(*keys, "percentile", "n", value.alias("value"))

@@ -132,3 +132,25 @@ def test_lake_round_trip_keeps_types(spark, sf001, tmp_path):
     lake.write(df, "t", mode="append", partition_by=("game_id",))
     log = lake.write_log().where(F.col("table") == "t").orderBy("version").collect()
     assert [(r.version, r.rows) for r in log] == [(0, 2), (1, 4)]
+
+
+def test_exact_percentiles_match_numpy_with_ties(spark):
+    from motionmetrics.operators.percentiles import exact_percentiles
+
+    rnd = np.random.default_rng(11)
+    rows = []
+    for g in range(12):
+        n = int(rnd.integers(1, 400))
+        vals = np.round(rnd.gamma(3.0, 4.0, size=n), 1 if g % 2 else 4)
+        vals[: n // 5] = 45.0
+        rows += [(f"g{g}", float(v)) for v in vals]
+    rows.append(("g_null", None))
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {(r.k, r.percentile): (r.n, r.value) for r in exact_percentiles(df, ["k"], "v", [0.0, 50.0, 99.5, 99.9, 100.0]).collect()}
+    pdf = pd.DataFrame(rows, columns=["k", "v"]).dropna()
+    for k, grp in pdf.groupby("k"):
+        for p in (0.0, 50.0, 99.5, 99.9, 100.0):
+            n, value = got[(k, p)]
+            assert n == len(grp)
+            assert value == pytest.approx(np.percentile(grp.v.to_numpy(), p), rel=1e-12, abs=1e-12)
+    assert not any(k == "g_null" for k, _ in got)
