@@ -251,3 +251,45 @@ def vmax_percentile_calibration_job(spark: SparkSession, data_dir: str) -> DataF
         F.max("value").alias("max_vmax_kmh"),
         F.count_if(F.col("value") < F.lit(20.0)).alias("n_below_20"),
     )
+
+
+def player_match_summary(speeds: DataFrame, vmax: DataFrame, runs: DataFrame, flat_runs: DataFrame,
+                         cfg=PUBLISHED) -> DataFrame:
+    """Per player and match: time tracked, top frame speed, runs under both rules and runs per 90 minutes.
+
+    Tracked time is the number of frames with a speed divided by the frame
+    rate, so rates compare players who were in view for different times.
+    """
+    tracked = player_speeds(speeds).groupBy("game_id", "player_id").agg(
+        F.count(F.lit(1)).alias("n_speed_frames"), F.max("speed_kmh").alias("peak_speed_kmh")
+    )
+    rel = runs.groupBy("game_id", "player_id").agg(
+        F.count(F.lit(1)).alias("runs_relative"),
+        F.sum("distance_m").alias("hsr_distance_m"),
+        F.avg("pct_of_vmax").alias("mean_pct_of_vmax"),
+    )
+    ab = flat_runs.groupBy("game_id", "player_id").agg(F.count(F.lit(1)).alias("runs_absolute"))
+    keys = ["game_id", "player_id"]
+    out = (
+        tracked.join(rel, keys, "left").join(ab, keys, "left")
+        .join(vmax.select("player_id", "vmax_kmh", "low_confidence"), "player_id", "left")
+    )
+    minutes = F.col("n_speed_frames") / F.lit(float(cfg.frame_rate_hz * 60))
+    runs_rel = F.coalesce("runs_relative", F.lit(0)).cast("long")
+    return out.select(
+        "game_id", "player_id", "n_speed_frames",
+        minutes.alias("minutes_tracked"),
+        "peak_speed_kmh",
+        runs_rel.alias("runs_relative"),
+        F.coalesce("runs_absolute", F.lit(0)).cast("long").alias("runs_absolute"),
+        F.coalesce("hsr_distance_m", F.lit(0.0)).alias("hsr_distance_m"),
+        "mean_pct_of_vmax",
+        (runs_rel / minutes * F.lit(90.0)).alias("runs_per_90"),
+        "vmax_kmh", "low_confidence",
+    )
+
+
+def player_match_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player and match figures with runs per 90 minutes tracked."""
+    ctx = JobContext(spark, data_dir)
+    return player_match_summary(ctx.speeds, ctx.vmax, ctx.runs, absolute_runs(ctx.speeds, PUBLISHED))
