@@ -64,7 +64,8 @@ def match_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_gold(ctx: JobContext, lake: Lake, suffix: str = "") -> DataFrame:
     """Write the enriched run table, both marts and the flat-rule counts, and export each as one CSV."""
-    runs = lake.write(ctx.enriched, f"gold/hsr_runs{suffix}", partition_by=("game_id",))
+    runs = lake.write(ctx.enriched, f"gold/hsr_runs{suffix}", partition_by=("game_id",),
+                      cluster_by=("player_id", "start_frame_id"))
     comparison = lake.write(ctx.comparison, f"gold/hsr_comparison{suffix}")
     summary = lake.write(ctx.summary, f"gold/hsr_player_summary{suffix}")
     counts = lake.write(ctx.abs_counts, f"gold/hsr_absolute_runs{suffix}")

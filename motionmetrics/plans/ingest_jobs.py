@@ -56,7 +56,7 @@ def stage_landed_games(spark: SparkSession, data_dir: str, lake: Lake | None = N
         done = lake.read(BRONZE_FRAMES).select("game_id").distinct()
         pending = report.join(done, "game_id", "left_anti")
     frames = good_game_frames(parsed, pending).withColumn("_ingested_at", F.current_timestamp())
-    lake.write(frames, BRONZE_FRAMES, mode="append", partition_by=("game_id",))
+    lake.write(frames, BRONZE_FRAMES, mode="append", partition_by=("game_id",), cluster_by=("frame_id",))
     ok = report.where(F.col("status") == "ok").select("game_id")
     return lake.read(BRONZE_FRAMES).join(ok, "game_id", "left_semi").select(*TRACKING_COLUMNS)
 
@@ -168,9 +168,11 @@ def incremental_silver_refresh_job(spark: SparkSession, data_dir: str) -> DataFr
     if lake.exists(speed_table):
         have = lake.read(speed_table).select("game_id").distinct()
         missing = frames.join(have, "game_id", "left_anti")
-    speeds = lake.write(frame_speed(missing, PUBLISHED), speed_table, mode="append", partition_by=("game_id",))
+    speeds = lake.write(frame_speed(missing, PUBLISHED), speed_table, mode="append", partition_by=("game_id",),
+                        cluster_by=("player_id", "frame_id"))
     vmax = lake.write(player_vmax(speeds, PUBLISHED), "silver/vmax_per_player_incremental")
-    silver = lake.write(tag_frames(speeds, vmax), "silver/tracking_silver_incremental", partition_by=("game_id",))
+    silver = lake.write(tag_frames(speeds, vmax), "silver/tracking_silver_incremental", partition_by=("game_id",),
+                        cluster_by=("player_id", "frame_id"))
     return lake.write(relative_runs(silver, PUBLISHED), "gold/relative_runs_incremental")
 
 
@@ -182,9 +184,10 @@ def layers_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.for_source(spark, data_dir)
     frames = combined_frames(spark, data_dir, lake)
     ctx = JobContext(spark, data_dir, frames=frames)
-    lake.write(ctx.speeds, "silver/frame_speed_all", partition_by=("game_id",))
+    lake.write(ctx.speeds, "silver/frame_speed_all", partition_by=("game_id",), cluster_by=("player_id", "frame_id"))
     lake.write(ctx.vmax, "silver/vmax_per_player_all")
-    lake.write(tag_frames(ctx.speeds, ctx.vmax), "silver/tracking_silver_all", partition_by=("game_id",))
+    lake.write(tag_frames(ctx.speeds, ctx.vmax), "silver/tracking_silver_all", partition_by=("game_id",),
+               cluster_by=("player_id", "frame_id"))
     write_gold(ctx, lake, suffix="_all")
     tables = [f"{t}_all" for t in GOLD_TABLES] + [
         "silver/frame_speed_all", "silver/vmax_per_player_all", "silver/tracking_silver_all", BRONZE_FRAMES,

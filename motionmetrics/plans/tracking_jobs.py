@@ -70,10 +70,12 @@ class SilverTables:
     def __init__(self, spark: SparkSession, data_dir: str, cfg=PUBLISHED):
         self.lake = Lake.for_source(spark, data_dir)
         speeds = frame_speed(tracking(spark, data_dir), cfg)
-        self.speeds = self.lake.write(speeds, "silver/frame_speed", partition_by=("game_id",))
+        self.speeds = self.lake.write(speeds, "silver/frame_speed", partition_by=("game_id",),
+                                     cluster_by=("player_id", "frame_id"))
         self.vmax = self.lake.write(player_vmax(self.speeds, cfg), "silver/vmax_per_player")
         tagged = tag_frames(self.speeds, self.vmax)
-        self.silver = self.lake.write(tagged, "silver/tracking_silver", partition_by=("game_id",))
+        self.silver = self.lake.write(tagged, "silver/tracking_silver", partition_by=("game_id",),
+                                     cluster_by=("player_id", "frame_id"))
 
 
 SILVER_COLUMNS = [

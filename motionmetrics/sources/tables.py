@@ -28,6 +28,10 @@ WRITE_LOG = T.StructType(
 )
 
 
+# Largest number of rows in one written file.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Scan the table ``name`` stored as ``<data_dir>/<name>.<fmt>``."""
     return spark.read.format(fmt).load(f"{data_dir.rstrip('/')}/{name}.{fmt}")
@@ -84,9 +88,19 @@ class Lake:
         return df.select(*schema.fieldNames()) if schema is not None else df
 
     def write(self, df: DataFrame, table: str, *, mode: str = "overwrite",
-              partition_by: list[str] | tuple[str, ...] = ()) -> DataFrame:
-        """Write ``df`` (overwrite or append), log the write and return the stored table."""
-        writer = df.write.mode(mode).format(self.fmt)
+              partition_by: list[str] | tuple[str, ...] = (),
+              cluster_by: list[str] | tuple[str, ...] = ()) -> DataFrame:
+        """Write ``df`` (overwrite or append), log the write and return the stored table.
+
+        A partitioned write is first range-partitioned by the partition columns
+        and ``cluster_by``: every task then writes few partition folders, a
+        large partition (one busy game) is split over many tasks instead of
+        one, and files carry narrow min/max statistics for the clustered
+        columns.  Files are capped at ``MAX_RECORDS_PER_FILE`` rows.
+        """
+        if partition_by:
+            df = df.repartitionByRange(*partition_by, *cluster_by)
+        writer = df.write.mode(mode).format(self.fmt).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(table))

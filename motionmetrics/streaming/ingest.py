@@ -50,7 +50,7 @@ def ingest_batch(batch: DataFrame, staged_games: DataFrame, lake: Lake) -> None:
     ok = verdicts.where(F.col("status") == "ok").select("game_id")
     frames = frames_of_lines(parsed).join(F.broadcast(ok), "game_id", "left_semi").select(*TRACKING_COLUMNS)
     lake.write(frames.withColumn("_ingested_at", F.current_timestamp()), STREAM_FRAMES, mode="append",
-               partition_by=("game_id",))
+               partition_by=("game_id",), cluster_by=("frame_id",))
 
 
 def start_bronze_stream(lines: DataFrame, staged_games: DataFrame, lake: Lake, checkpoint: str, *,
