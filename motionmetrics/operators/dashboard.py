@@ -190,8 +190,9 @@ def position_radar(profile: DataFrame) -> DataFrame:
 
 def delta_histogram(players: DataFrame, bins: int = 30) -> DataFrame:
     """Players per equal-width run-change bin and category."""
-    bounds = players.agg(F.min("run_delta").alias("_lo"), F.max("run_delta").alias("_hi"))
-    rows = players.withColumn("_one", F.lit(1)).join(F.broadcast(bounds.withColumn("_one", F.lit(1))), "_one")
+    # The two bounds are scalars of a global aggregate, attached as literals.
+    lo_v, hi_v = players.agg(F.min("run_delta"), F.max("run_delta")).first()
+    rows = players.withColumn("_lo", F.lit(lo_v).cast("long")).withColumn("_hi", F.lit(hi_v).cast("long"))
     lo = F.col("_lo").cast("double")
     width = (F.col("_hi") - F.col("_lo")).cast("double") / F.lit(float(bins))
     raw = F.floor((F.col("run_delta") - lo) / width).cast("int")

@@ -120,7 +120,9 @@ def tracking_audit(frames: DataFrame) -> DataFrame:
         F.sum("n_repeated_keys").alias("n_repeated_keys"), F.sum("n_conflicting_keys").alias("n_conflicting_keys"),
     )
     distinct_players = players.agg(F.countDistinct("player_id").alias("n_players"))
-    total = sums.withColumn("_one", F.lit(1)).join(distinct_players.withColumn("_one", F.lit(1)), "_one").select(
+    # The two one-row aggregates are merged by a union and a global aggregate, not a join.
+    both = sums.unionByName(distinct_players, allowMissingColumns=True)
+    total = both.agg(*[F.max(c).alias(c) for c in both.columns]).select(
         F.lit(None).cast("string").alias("game_id"), "n_rows", "n_frames", "n_players", "n_games",
         "n_repeated_keys", "n_conflicting_keys",
     )

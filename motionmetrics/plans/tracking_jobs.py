@@ -164,12 +164,13 @@ def frame_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("is_hsr_frame")).alias("n_relative"),
         F.count_if(F.col("speed_kmh") >= F.lit(PUBLISHED.absolute_threshold_kmh)).alias("n_absolute"),
     )
-    low = vmax.agg(F.count_if(F.col("low_confidence")).alias("n_low_confidence_players"))
+    # One number from the small per-player table, attached as a literal.
+    n_low = vmax.agg(F.count_if(F.col("low_confidence"))).first()[0]
 
     def pct(num, den):
         return F.when(F.col(den) != 0, F.lit(100.0) * F.col(num) / F.col(den))
 
-    out = counts.withColumn("_one", F.lit(1)).join(low.withColumn("_one", F.lit(1)), "_one")
+    out = counts.withColumn("n_low_confidence_players", F.lit(n_low).cast("long"))
     return out.select(
         "n_frames", "n_speed_frames", "n_relative", "n_absolute",
         pct("n_relative", "n_speed_frames").alias("pct_relative"),
