@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import join_checked
+from .joins import BROADCAST_ROW_LIMIT, materialize_small
 
 
 def exact_percentiles(
@@ -58,10 +58,12 @@ def exact_percentiles(
     def holds(rank):
         return (F.col("_below") <= rank) & (rank < F.col("_below") + F.col("_c"))
 
-    targets = ranks.where(holds(F.col("_lo")) | holds(F.col("_hi")))
+    # The located bins (at most two per group and percentile) are stored once, so the
+    # histogram is not recomputed for the later joins.
+    targets, n_targets = materialize_small(ranks.where(holds(F.col("_lo")) | holds(F.col("_hi"))))
     target_bins = targets.select(*keys, "_bin", "_below").distinct()
-
-    cand = join_checked(vals, target_bins, keys + ["_bin"])
+    side = F.broadcast(target_bins) if n_targets <= BROADCAST_ROW_LIMIT else target_bins
+    cand = vals.join(side, keys + ["_bin"])
     # Equal values collapse into one (value, count) row before ranking, so a bin
     # holding many identical readings (such as clipped ones) stays one row.
     distinct_vals = cand.groupBy(*keys, "_bin", "_below", "_v").agg(F.count(F.lit(1)).alias("_k"))
