@@ -93,3 +93,41 @@ def segment_runs(
         F.col("_last.y").alias("end_y"),
         *carry,
     )
+
+
+def run_frames(
+    frames: DataFrame,
+    *,
+    split_keys: Sequence[str] = ("period_id",),
+    min_frames: int = 25,
+    entity_keys: Sequence[str] = ENTITY_KEYS,
+    block: int = FRAME_BLOCK,
+) -> DataFrame:
+    """Qualifying frames that belong to a run, each labelled with its run's start and length.
+
+    Uses the same two phases as :func:`segment_runs`: every frame is joined to
+    exactly one fragment (an equi-join on the fragment label), and fragments
+    to their run, so no frame is ever paired with other runs.  Output: the
+    input columns plus ``start_frame_id`` and ``n_frames`` of the run.
+    """
+    entity = list(entity_keys)
+    split = list(split_keys)
+    f = frames.withColumn("_blk", frame_block(block=block))
+    in_block = Window.partitionBy(*entity, *split, "_blk").orderBy("frame_id")
+    f = f.withColumn("_isl", F.col("frame_id") - F.row_number().over(in_block))
+    frag_keys = [*entity, *split, "_blk", "_isl"]
+    frags = f.groupBy(*frag_keys).agg(
+        F.min("frame_id").alias("_s"), F.max("frame_id").alias("_e"), F.count(F.lit(1)).alias("_n")
+    )
+    along = Window.partitionBy(*entity, *split).orderBy("_s")
+    chained = F.lag("_e").over(along) == F.col("_s") - 1
+    frags = frags.withColumn("_new", F.when(chained, 0).otherwise(1)).withColumn(
+        "_run", F.sum("_new").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    per_run = Window.partitionBy(*entity, *split, "_run")
+    frags = frags.select(
+        *frag_keys,
+        F.min("_s").over(per_run).alias("start_frame_id"),
+        F.sum("_n").over(per_run).alias("n_frames"),
+    ).where(F.col("n_frames") >= F.lit(min_frames))
+    return f.join(frags, frag_keys).drop("_blk", "_isl")

@@ -30,7 +30,7 @@ from ..operators.runs import (
     relative_runs,
     run_summary,
 )
-from ..operators.segments import segment_runs
+from ..operators.segments import run_frames, segment_runs
 from ..sources.tables import Lake, export_csv, read_table
 from .context import JobContext
 
@@ -296,3 +296,23 @@ def player_match_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player and match figures with runs per 90 minutes tracked."""
     ctx = JobContext(spark, data_dir)
     return player_match_summary(ctx.speeds, ctx.vmax, ctx.runs, absolute_runs(ctx.speeds, PUBLISHED))
+
+
+def run_speed_profile(tagged: DataFrame, cfg=PUBLISHED) -> DataFrame:
+    """Per relative run and second since its start: mean, peak and lowest frame speed and frames in that second."""
+    frames = run_frames(tagged.where(F.col("is_hsr_frame")), min_frames=cfg.min_run_frames)
+    second = F.floor((F.col("frame_id") - F.col("start_frame_id")) / F.lit(cfg.frame_rate_hz)).cast("int")
+    return frames.withColumn("second", second).groupBy(
+        "game_id", "player_id", "period_id", "start_frame_id", "second"
+    ).agg(
+        F.count(F.lit(1)).alias("n_frames"),
+        F.avg("speed_kmh").alias("mean_speed_kmh"),
+        F.max("speed_kmh").alias("peak_speed_kmh"),
+        F.min("speed_kmh").alias("min_speed_kmh"),
+    )
+
+
+def run_speed_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed through each second of every relative run."""
+    ctx = JobContext(spark, data_dir)
+    return run_speed_profile(tag_frames(ctx.speeds, ctx.vmax))

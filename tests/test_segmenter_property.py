@@ -5,7 +5,7 @@ import random
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from motionmetrics.operators.segments import segment_runs
+from motionmetrics.operators.segments import run_frames, segment_runs
 
 
 def loop_runs(frames, min_frames):
@@ -55,3 +55,11 @@ def test_segmenter_matches_loop(spark, frames, min_frames, seed, parts):
               for r in segment_runs(df, min_frames=min_frames, block=7).collect()}
     for (g, p, f), (sx, ex) in starts.items():
         assert sx == float(f)
+
+    labelled = run_frames(df, min_frames=min_frames, block=7).collect()
+    runs = {(g, p, per, start): n for g, p, per, start, _e, n, _pk, _s in loop_runs(
+        [(g, p, per, f, float(s)) for g, p, per, f, s in frames], min_frames)}
+    assert len(labelled) == sum(runs.values())
+    for r in labelled:
+        n = runs[(r.game_id, r.player_id, r.period_id, r.start_frame_id)]
+        assert r.n_frames == n and r.start_frame_id <= r.frame_id < r.start_frame_id + n
