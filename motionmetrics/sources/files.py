@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schemas import ABSOLUTE_COUNTS, MATCH, MATCH_EXPORT
+from ..schemas import ABSOLUTE_COUNTS, MATCH, MATCH_EXPORT, ROSTER
 from .tables import read_csv_export
 
 
@@ -39,6 +39,29 @@ def read_match_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return files.select(rec.alias("m")).where(F.col("m").isNotNull()).select("m.*")
 
 
+ROSTER_ENTRY = T.StructType([f for f in ROSTER.fields if f.name != "game_id"])
+ROSTER_FILE = r"([^/]+?)(?:_rosters)?\.json$"
+
+
+def read_roster_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Per-match roster files as rows of the roster table.
+
+    A file is a JSON list of player entries, or an object whose ``players``
+    key holds that list; the match id comes from the file name
+    (``<game id>.json`` or ``<game id>_rosters.json``).
+    """
+    files = spark.read.text(paths, wholetext=True).select(
+        F.trim(F.col("value")).alias("text"), F.col("_metadata.file_name").alias("_file")
+    )
+    entries = F.when(
+        F.col("text").startswith("["), F.from_json(F.col("text"), T.ArrayType(ROSTER_ENTRY))
+    ).otherwise(
+        F.from_json(F.col("text"), T.StructType([T.StructField("players", T.ArrayType(ROSTER_ENTRY))]))["players"]
+    )
+    rows = files.select(F.regexp_extract("_file", ROSTER_FILE, 1).alias("game_id"), F.explode(entries).alias("p"))
+    return rows.select("game_id", *[F.col(f"p.{c}").alias(c) for c in ROSTER_ENTRY.fieldNames()])
+
+
 RUN_EXPORT = T.StructType(
     [
         T.StructField("game_id", T.StringType()),

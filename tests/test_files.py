@@ -52,3 +52,34 @@ def test_exports_read_back_with_ids_as_text(spark, sf001):
     assert ex["hsr_runs"].count() == gj.gold_build_job(spark, sf001).count()
     assert dict(ex["hsr_absolute_runs"].dtypes)["player_id"] == "string"
     assert ex["match_metadata"].count() == 4
+
+
+def test_roster_files_list_or_object(spark, tmp_path):
+    from motionmetrics.sources.files import read_roster_files
+
+    players = [{"player_id": "1", "name": " Ann ", "team_id": "10", "jersey_number": 7, "position": "ST",
+                "is_starter": True},
+               {"player_id": "2", "name": "Bo", "team_id": "10", "position": None}]
+    (tmp_path / "55.json").write_text(json.dumps(players))
+    (tmp_path / "56_rosters.json").write_text(json.dumps({"players": players[:1]}))
+    rows = sorted((r.game_id, r.player_id, r.name, r.jersey_number) for r in
+                  read_roster_files(spark, str(tmp_path / "*.json")).collect())
+    assert rows == [("55", "1", " Ann ", 7), ("55", "2", "Bo", None), ("56", "1", " Ann ", 7)]
+
+
+def test_empty_game_and_odd_names(spark):
+    listing = spark.createDataFrame(
+        [("/landing/tracking/1.jsonl.bz2",), ("/landing/tracking/.2.jsonl.bz2",), ("/landing/tracking/.jsonl.bz2",),
+         ("/landing/tracking/3.jsonl.bz2.tmp",), ("/landing/tracking/sub/4.jsonl.bz2",),
+         ("/landing/tracking/5.jsonl.bz2",), ("/landing/rosters/5.json",), ("/landing/rosters/5_rosters.json",),
+         ("/landing/rosters/1_rosters.json",), ("/landing/metadata/1.json",)], "path string")
+    games = {r.game_id: r for r in discover_games(listing).collect()}
+    assert sorted(games) == ["1", "5"]
+    assert games["5"].roster_path == "/landing/rosters/5.json" and games["5"].metadata_path is None
+    assert games["1"].roster_path == "/landing/rosters/1_rosters.json"
+    lines = spark.createDataFrame([("tracking/1.jsonl.bz2", 0, "  "), ("tracking/1.jsonl.bz2", 1, "")],
+                                  "file_name string, line_no bigint, value string")
+    parsed = parse_lines(game_lines(discover_games(listing), lines))
+    staged = spark.createDataFrame([("5",)], "game_id string")
+    v = {r.game_id: (r.status, r.n_lines) for r in line_verdicts(discover_games(listing), parsed, staged).collect()}
+    assert v == {"1": ("empty", 0), "5": ("staged", 0)}
