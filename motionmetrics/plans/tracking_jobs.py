@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import LIBRARY, PUBLISHED, SWEEP_PCTS
+from ..operators.dimensions import match_metadata_flat, player_lookup, position_groups, team_lookup
 from ..operators.kinematics import (
     frame_speed,
     player_speeds,
@@ -316,3 +317,18 @@ def run_speed_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed through each second of every relative run."""
     ctx = JobContext(spark, data_dir)
     return run_speed_profile(tag_frames(ctx.speeds, ctx.vmax))
+
+
+def position_run_shape_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per position group and second since run start: runs still going, their mean speed and mean peak."""
+    profile = run_speed_profile_job(spark, data_dir)
+    flat = match_metadata_flat(read_table(spark, data_dir, "matches"))
+    groups = position_groups(player_lookup(read_table(spark, data_dir, "rosters"), flat, team_lookup(flat)))
+    rows = profile.join(groups.select("player_id", "pos"), "player_id", "left").withColumn(
+        "pos", F.coalesce(F.col("pos"), F.lit("UNK"))
+    )
+    return rows.groupBy("pos", "second").agg(
+        F.count(F.lit(1)).alias("n_runs"),
+        F.avg("mean_speed_kmh").alias("mean_speed_kmh"),
+        F.avg("peak_speed_kmh").alias("mean_peak_speed_kmh"),
+    )
