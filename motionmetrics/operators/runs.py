@@ -118,7 +118,7 @@ class HsrResult:
     summary: DataFrame
 
 
-def hsr_pipeline(speeds: DataFrame, cfg: HsrConfig = LIBRARY, *, per_game_vmax: bool = False) -> HsrResult:
+def hsr_workflow(speeds: DataFrame, cfg: HsrConfig = LIBRARY, *, per_game_vmax: bool = False) -> HsrResult:
     """Top speed, tagging, runs and per-player summary in one chain."""
     vmax = player_vmax(speeds, cfg, per_game=per_game_vmax)
     tagged = tag_frames(speeds, vmax, per_game=per_game_vmax)
@@ -164,7 +164,7 @@ __all__ = [
     "categorize",
     "collapse_game_vmax",
     "compare_definitions",
-    "hsr_pipeline",
+    "hsr_workflow",
     "relative_runs",
     "run_measures",
     "run_summary",

@@ -27,7 +27,7 @@ from ..operators.runs import (
     absolute_runs,
     categorize,
     compare_definitions,
-    hsr_pipeline,
+    hsr_workflow,
     relative_runs,
     run_summary,
 )
@@ -124,12 +124,12 @@ def player_run_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def library_hsr_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The library workflow with its own settings (75% of a 99.5th-percentile top speed)."""
-    return hsr_pipeline(speeds_of(spark, data_dir), LIBRARY).summary
+    return hsr_workflow(speeds_of(spark, data_dir), LIBRARY).summary
 
 
 def per_game_vmax_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Library workflow with top speed estimated per game."""
-    return hsr_pipeline(speeds_of(spark, data_dir), LIBRARY, per_game_vmax=True).summary
+    return hsr_workflow(speeds_of(spark, data_dir), LIBRARY, per_game_vmax=True).summary
 
 
 def definition_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from motionmetrics.config import LIBRARY, PUBLISHED
 from motionmetrics.operators.kinematics import frame_speed, player_vmax, tag_frames
-from motionmetrics.operators.runs import absolute_run_counts, absolute_runs, compare_definitions, hsr_pipeline, relative_runs
+from motionmetrics.operators.runs import absolute_run_counts, absolute_runs, compare_definitions, hsr_workflow, relative_runs
 from motionmetrics.schemas import RUN_COLUMNS
 
 from .frames import frames_df, run, speeds_to_rows
@@ -23,7 +23,7 @@ def bounds(runs_df, player=None):
 
 
 def library_runs(spark, rows):
-    res = hsr_pipeline(frame_speed(frames_df(spark, rows)), LIBRARY)
+    res = hsr_workflow(frame_speed(frames_df(spark, rows)), LIBRARY)
     return res
 
 
@@ -113,7 +113,7 @@ def fast_slow_rows():
 
 def test_relative_versus_flat_definition(spark):
     speeds = frame_speed(frames_df(spark, fast_slow_rows()))
-    res = hsr_pipeline(speeds, LIBRARY)
+    res = hsr_workflow(speeds, LIBRARY)
     ab = absolute_runs(speeds, LIBRARY)
     assert bounds(res.runs, "fast") == [(51, 350)]
     assert bounds(ab, "fast") == [(51, 350), (401, 449)]
@@ -203,6 +203,6 @@ def test_long_run_across_frame_blocks(spark):
 def test_empty_input(spark):
     empty = frames_df(spark, [])
     speeds = frame_speed(empty)
-    res = hsr_pipeline(speeds, PUBLISHED)
+    res = hsr_workflow(speeds, PUBLISHED)
     assert speeds.count() == 0 and res.vmax.count() == 0 and res.runs.count() == 0
     assert res.runs.columns == RUN_COLUMNS
