@@ -53,10 +53,13 @@ def round_of_week(week) -> F.Column:
 
 
 def match_export_rows(flat: DataFrame) -> DataFrame:
-    """The match list of the dashboard export, with the round derived from the week."""
+    """The match list of the dashboard export; the round is taken as delivered, else derived from the week."""
+    given = [c for c in flat.columns if c.lower() == "round"]
+    derived = round_of_week("week")
+    rnd = F.coalesce(F.col(given[0]), derived) if given else derived
     return flat.select(
         "game_id", "date", "home_team_name", "home_team_short", "away_team_name", "away_team_short",
-        "stadium_name", "week", "competition_name", round_of_week("week").alias("round"),
+        "stadium_name", "week", "competition_name", rnd.alias("round"),
     )
 
 

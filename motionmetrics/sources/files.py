@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import ABSOLUTE_COUNTS, MATCH, MATCH_EXPORT, ROSTER
+from .landing import LANDING_ROOT, TRACKING_FILE, frames_of_lines, parse_lines
 from .tables import read_csv_export
 
 
@@ -23,6 +24,31 @@ def read_landed_lines(spark: SparkSession, landing_root: str, pattern: str = "tr
     return lines.select(rel.alias("file_name"), "value")
 
 
+def read_tracking(spark: SparkSession, landing_root: str, *, only_alive: bool = True) -> DataFrame:
+    """All landed games in the long frame layout, game_id from the file name.
+
+    Lines are parsed against the declared raw schema (timestamps in seconds
+    become milliseconds, coordinates floats).  With ``only_alive`` dead-ball
+    frames are dropped.  Unparseable lines are left out; use the ingestion
+    jobs to judge and skip bad games whole.
+    """
+    lines = read_landed_lines(spark, landing_root)
+    name = F.regexp_extract(F.concat(F.lit(LANDING_ROOT), F.col("file_name")), TRACKING_FILE, 1)
+    parsed = parse_lines(lines.withColumn("game_id", name).where(F.col("game_id") != ""))
+    good = parsed.where(~F.col("_blank") & ~F.col("_bad"))
+    if only_alive:
+        return frames_of_lines(good)
+    j = F.col("j")
+    return good.select(
+        "game_id",
+        j.getField("frame_id").alias("frame_id"),
+        j.getField("period_id").alias("period_id"),
+        F.round(j.getField("timestamp") * F.lit(1000.0)).cast("long").alias("timestamp"),
+        *[j.getField(c).alias(c) for c in ("ball_state", "ball_owning_team_id", "team_id", "player_id")],
+        *[j.getField(c).cast("float").alias(c) for c in ("x", "y", "z")],
+    )
+
+
 MATCH_LIST = T.ArrayType(MATCH)
 
 

@@ -83,3 +83,28 @@ def test_empty_game_and_odd_names(spark):
     staged = spark.createDataFrame([("5",)], "game_id string")
     v = {r.game_id: (r.status, r.n_lines) for r in line_verdicts(discover_games(listing), parsed, staged).collect()}
     assert v == {"1": ("empty", 0), "5": ("staged", 0)}
+
+
+def test_read_tracking_from_landed_files(spark, tmp_path):
+    from motionmetrics.sources.files import read_tracking
+
+    root = tmp_path / "landing"
+    (root / "tracking").mkdir(parents=True)
+    rows = [{"game_id": "9", "frame_id": i, "period_id": 1, "timestamp": round(i * 0.04, 2),
+             "ball_state": "alive" if i != 2 else "dead", "team_id": "1", "player_id": "4", "x": 1.5, "y": -2.25,
+             "z": 0.0} for i in range(4)]
+    (root / "tracking" / "9.jsonl.bz2").write_bytes(bz2.compress("\n".join(json.dumps(r) for r in rows).encode()))
+    alive = read_tracking(spark, str(root)).orderBy("frame_id").collect()
+    assert [r.frame_id for r in alive] == [0, 1, 3] and alive[1].timestamp == 40 and alive[0].game_id == "9"
+    assert read_tracking(spark, str(root), only_alive=False).count() == 4
+
+
+def test_delivered_round_wins(spark):
+    from motionmetrics.operators.dimensions import match_export_rows
+
+    flat = spark.createDataFrame(
+        [("1", "d", "A", "a", "B", "b", "S", 2, "C", "Final"), ("2", "d", "A", "a", "B", "b", "S", 5, "C", None)],
+        "game_id string, date string, home_team_name string, home_team_short string, away_team_name string, "
+        "away_team_short string, stadium_name string, week int, competition_name string, Round string")
+    got = {r.game_id: r["round"] for r in match_export_rows(flat).collect()}
+    assert got == {"1": "Final", "2": "Knockout"}
