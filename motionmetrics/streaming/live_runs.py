@@ -3,8 +3,8 @@
 Rows may arrive late, repeated or out of frame order, and a late row can
 join, split or extend a run.  Runs never cross games, so each micro-batch:
 
-1. stores its rows in a frame store partitioned by game (one folder per
-   batch id, overwritten on replay, so a replayed batch changes nothing);
+1. stores its rows in a frame store partitioned by game and batch id
+   (overwritten on replay, so a replayed batch changes nothing);
 2. recomputes the runs of just the games the batch touched from all of
    their stored rows, with the same operators as the batch jobs;
 3. replaces those games' partitions of the run table (dynamic partition
@@ -18,6 +18,8 @@ stream's checkpoint, a restart neither loses nor repeats runs.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +30,9 @@ from ..operators.runs import absolute_runs, relative_runs
 from ..schemas import RUN_COLUMNS, TRACKING_COLUMNS
 from ..sources.tables import Lake
 
+# Game ids that appear unescaped in partition folder names.
+_PLAIN_ID = re.compile(r"^[A-Za-z0-9_.-]+$")
+
 
 class LiveRuns:
     """Frame store and run table of one live detector in a lake."""
@@ -49,13 +54,20 @@ class LiveRuns:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select(*TRACKING_COLUMNS)
-        rows.write.mode("overwrite").partitionBy("game_id").parquet(f"{self.store}/batch={batch_id}")
+        # Folders are game first, then batch id: a replayed batch overwrites its own folders only,
+        # and reading the touched games lists just their folders, however long the stream runs.
+        (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("game_id", "batch").parquet(self.store))
         touched = [r[0] for r in rows.select("game_id").distinct().collect()]
         if not touched:
             return
+        if all(_PLAIN_ID.match(g) for g in touched):
+            paths = [f"{self.store}/game_id={g}" for g in touched]
+        else:
+            paths = [self.store]
         stored = (
             spark.read.schema(rows.schema).option("basePath", self.store)
-            .parquet(self.store)
+            .parquet(*paths)
             .where(F.col("game_id").isin(touched))
             .select(*TRACKING_COLUMNS)
         )
