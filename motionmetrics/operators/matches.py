@@ -94,3 +94,34 @@ def phase_by_position(cohort: DataFrame, export_rows: DataFrame) -> DataFrame:
         "round", "pos", "total_runs", "n_games",
         round_half_up(ratio("total_runs", "n_games"), 2).alias("runs_per_game"),
     )
+
+
+def team_phase_intensity(runs: DataFrame, players: DataFrame, export_rows: DataFrame) -> DataFrame:
+    """Per team and round: relative runs, runs per scheduled game of that team and mean intensity.
+
+    A team's scheduled games in a round are the listed matches it plays in,
+    home or away; runs take the player's team from the player lookup.
+    """
+    sides = export_rows.where(F.col("round").isNotNull()).select(
+        "round", F.explode(F.array("home_team_short", "away_team_short")).alias("team_short")
+    ).where(F.col("team_short").isNotNull())
+    scheduled = sides.groupBy("team_short", "round").agg(F.count(F.lit(1)).alias("n_games"))
+    rows = (
+        runs.select("game_id", "player_id", "pct_of_vmax", "distance_m")
+        .join(players.select("player_id", "team_short"), "player_id", "left")
+        .join(export_rows.select("game_id", "round"), "game_id", "left")
+        .where(F.col("team_short").isNotNull() & F.col("round").isNotNull())
+    )
+    agg = rows.groupBy("team_short", "round").agg(
+        F.count(F.lit(1)).alias("total_runs"),
+        F.sum("distance_m").alias("total_distance_m"),
+        (F.lit(100.0) * F.avg("pct_of_vmax")).alias("mean_pct_of_vmax_pct"),
+    )
+    out = scheduled.join(agg, ["team_short", "round"], "left")
+    runs_n = F.coalesce("total_runs", F.lit(0)).cast("long")
+    return out.select(
+        "team_short", "round", "n_games", runs_n.alias("total_runs"),
+        F.coalesce("total_distance_m", F.lit(0.0)).alias("total_distance_m"),
+        "mean_pct_of_vmax_pct",
+        (runs_n / F.col("n_games")).alias("runs_per_game"),
+    )
