@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 
 def col_or(c) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -28,6 +29,7 @@ def ratio(num, den) -> Column:
 
 
 def is_finite(c) -> Column:
+    """True when the value is neither NULL nor NaN."""
     c = col_or(c)
     return c.isNotNull() & ~F.isnan(c)
 

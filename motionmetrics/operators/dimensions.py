@@ -48,6 +48,7 @@ def match_metadata_flat(matches: DataFrame) -> DataFrame:
 
 
 def round_of_week(week) -> F.Column:
+    """Competition round of a matchweek; NULL when the week is unknown."""
     w = F.col(week) if isinstance(week, str) else week
     return F.when(w <= GROUP_STAGE_LAST_WEEK, GROUP_STAGE).when(w > GROUP_STAGE_LAST_WEEK, KNOCKOUT)
 

@@ -35,6 +35,7 @@ SPEED_COLUMNS = ["game_id", "player_id", "frame_id", "period_id", "x", "y", "spe
 
 
 def frame_block(frame_col="frame_id", block: int = FRAME_BLOCK):
+    """Shuffle block of a frame id: consecutive runs of ``block`` frame ids share one."""
     return F.floor(F.col(frame_col) / F.lit(block)).cast("long")
 
 

@@ -113,6 +113,8 @@ def collapse_game_vmax(game_vmax: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class HsrResult:
+    """Top speeds, runs and per-player summary of one workflow run."""
+
     vmax: DataFrame
     runs: DataFrame
     summary: DataFrame
@@ -128,6 +130,7 @@ def hsr_workflow(speeds: DataFrame, cfg: HsrConfig = LIBRARY, *, per_game_vmax:
 
 
 def categorize(delta) -> F.Column:
+    """Category of a signed run-count change: gained, lost or unchanged."""
     return F.when(delta > 0, "gained").when(delta < 0, "lost").otherwise("unchanged")
 
 

@@ -37,6 +37,7 @@ from .context import JobContext
 
 
 def tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frame table of a source folder."""
     return read_table(spark, data_dir, "tracking")
 
 
