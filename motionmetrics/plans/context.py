@@ -20,7 +20,8 @@ from ..operators.kinematics import frame_speed, player_vmax, tag_frames
 from ..operators.marts import comparison_mart, enriched_runs, player_summary_mart
 from ..operators.runs import absolute_run_counts, relative_runs
 from ..session import checkpoint_dir
-from ..sources.tables import read_table, stage_table
+from ..schemas import RUN_COLUMNS
+from ..sources.tables import Lake, read_table, stage_table
 
 
 class JobContext:
@@ -35,6 +36,22 @@ class JobContext:
         self._frames = frames
         checkpoint_dir(spark)
 
+    @classmethod
+    def from_layers(cls, spark: SparkSession, data_dir: str, lake: Lake | None = None, suffix: str = "_all",
+                    **kwargs) -> "JobContext":
+        """A context over the layer tables written by the layer build, instead of recomputing them.
+
+        Reports then read the stored speeds, top speeds, runs and flat counts;
+        dimensions still come from the source folder.
+        """
+        lake = lake or Lake.for_source(spark, data_dir)
+        ctx = cls(spark, data_dir, **kwargs)
+        ctx.__dict__["speeds"] = lake.read(f"silver/frame_speed{suffix}")
+        ctx.__dict__["vmax"] = lake.read(f"silver/vmax_per_player{suffix}")
+        ctx.__dict__["runs"] = lake.read(f"gold/hsr_runs{suffix}").select(*RUN_COLUMNS)
+        ctx.__dict__["abs_counts"] = lake.read(f"gold/hsr_absolute_runs{suffix}")
+        return ctx
+
     def table(self, name: str) -> DataFrame:
         if name == "tracking" and self._frames is not None:
             return self._frames

@@ -154,3 +154,14 @@ def test_exact_percentiles_match_numpy_with_ties(spark):
             assert n == len(grp)
             assert value == pytest.approx(np.percentile(grp.v.to_numpy(), p), rel=1e-12, abs=1e-12)
     assert not any(k == "g_null" for k, _ in got)
+
+
+def test_reports_over_written_layers_equal_a_fresh_build(spark, sf001):
+    from motionmetrics.plans.context import JobContext
+
+    ij.layers_build_job(spark, sf001)
+    stored = JobContext.from_layers(spark, sf001)
+    fresh = JobContext(spark, sf001, frames=ij.combined_frames(spark, sf001))
+    for attr in ("summary", "comparison", "cohort_runs"):
+        a, b = getattr(stored, attr), getattr(fresh, attr)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, attr
