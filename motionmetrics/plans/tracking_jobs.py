@@ -333,3 +333,21 @@ def position_run_shape_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("mean_speed_kmh").alias("mean_speed_kmh"),
         F.avg("peak_speed_kmh").alias("mean_peak_speed_kmh"),
     )
+
+
+def player_consistency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trusted player: relative runs per tracked game, their mean, spread and best and worst game.
+
+    Every game in which the player has a speed counts, also games without a
+    run, so a player with one big game and several quiet ones shows a wide
+    spread.  The spread is the sample standard deviation (NULL with one game).
+    """
+    games = player_match_summary_job(spark, data_dir).where(F.col("low_confidence") == F.lit(False))
+    return games.groupBy("player_id").agg(
+        F.count(F.lit(1)).alias("n_games"),
+        F.sum("runs_relative").alias("total_runs"),
+        F.avg("runs_relative").alias("mean_runs_per_game"),
+        F.stddev_samp("runs_relative").alias("stddev_runs_per_game"),
+        F.max("runs_relative").alias("best_game_runs"),
+        F.min("runs_relative").alias("worst_game_runs"),
+    )
