@@ -351,3 +351,34 @@ def player_consistency_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("runs_relative").alias("best_game_runs"),
         F.min("runs_relative").alias("worst_game_runs"),
     )
+
+
+# Upper edges of the speed bands in km/h, slowest first; the last band is open.
+SPEED_BANDS = (7.0, 15.0, 20.0, 25.0)
+SPEED_BAND_NAMES = ("under_7", "7_15", "15_20", "20_25", "over_25")
+
+
+def speed_band_distance(speeds: DataFrame, cfg=PUBLISHED) -> DataFrame:
+    """Per player and match: metres covered in each speed band, from frame speeds.
+
+    A frame covers ``speed / 3.6 / frame_rate`` metres; frames without a speed
+    count in no band.  One aggregate with map-side combining.
+    """
+    s = F.col("speed_kmh")
+    metres = s / F.lit(3.6) / F.lit(float(cfg.frame_rate_hz))
+    conds = []
+    lo = None
+    for hi in SPEED_BANDS:
+        conds.append(s < F.lit(hi) if lo is None else (s >= F.lit(lo)) & (s < F.lit(hi)))
+        lo = hi
+    conds.append(s >= F.lit(lo))
+    return player_speeds(speeds).groupBy("game_id", "player_id").agg(
+        F.sum(metres).alias("total_distance_m"),
+        *[F.coalesce(F.sum(F.when(c, metres)), F.lit(0.0)).alias(f"distance_{n}_m")
+          for c, n in zip(conds, SPEED_BAND_NAMES)],
+    )
+
+
+def speed_band_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player and match, distance covered in each speed band."""
+    return speed_band_distance(frame_speed(tracking(spark, data_dir)))

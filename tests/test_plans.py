@@ -10,6 +10,7 @@ FRAME_JOBS = [
     tj.frame_speed_job, tj.player_vmax_job, tj.relative_runs_job, tj.absolute_runs_job, tj.absolute_run_counts_job,
     tj.threshold_sweep_job, tj.player_top_speeds_job, tj.frame_coverage_job, tj.player_match_summary_job,
     tj.run_speed_profile_job, tj.position_run_shape_job, tj.player_consistency_job, gj.team_phase_intensity_job,
+    tj.speed_band_distance_job,
     ij.tracking_audit_job, ij.game_periods_job, ij.ingest_report_job, gj.comparison_mart_job,
 ]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
