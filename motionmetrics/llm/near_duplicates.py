@@ -34,7 +34,7 @@ THRESHOLD = 0.8
 RECALL = 0.9995
 MAX_VALUES = 64
 # n-grams that one side of a comparison holds, about; a single text may have more.
-BLOCK_GRAMS = 1 << 20
+BLOCK_GRAMS = 1 << 18
 
 
 def choose_bands(threshold: float, recall: float, max_values: int = MAX_VALUES) -> tuple[int, int]:
