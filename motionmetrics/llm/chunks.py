@@ -13,9 +13,9 @@ import numpy as np
 import pyarrow as pa
 
 # Chunks that a task keeps at a time. A fuller table starts anew, which costs time but changes no result.
-TABLE_CHUNKS = 150_000
+TABLE_CHUNKS = 100_000
 # Characters of text that are joined back at a time, so that memory doesn't follow the batch size.
-BLOCK_CHARS = 1_500_000
+BLOCK_CHARS = 1_000_000
 
 
 def ragged_take(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -98,14 +98,26 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
     return text(F.coalesce(ids, F.array().cast("array<int>")))
 
 
+def round_trip(text: Column, model_file: str) -> Column:
+    """Ids of a text column and the text that they decode to, in one pass: ``struct<ids: array<int>, decoded: string>``."""
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        codec, parts = _codec(model_file), []
+        for start in range(0, len(texts), 500):  # so that few Python strings exist at a time
+            ids = codec.encode(texts[start : start + 500])
+            parts.append(pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"]))
+        return pa.concat_arrays(parts)
+
+    return both(text)
+
+
 def piece_digests(docs: DataFrame, model_file: str) -> DataFrame:
     """Per document its number of ids, and SHA-256 digests of its ids and of the text they decode to.
 
     Needs the columns doc_id and text; others are ignored. Repeated rows are digested each by itself.
     """
-    encoded = docs.select("doc_id", encode_pieces(F.col("text"), model_file).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", decode_pieces(F.col("ids"), model_file).alias("decoded"))
-    return decoded.select(
+    return docs.select("doc_id", round_trip(F.col("text"), model_file).alias("t")).select("doc_id", "t.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
