@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table, stage_table
 from .components import connected_components
 from .hashing import mix, word_hashes
+from .membership import probably_in
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -209,7 +210,7 @@ def variant_links(docs: DataFrame, variants: DataFrame, threshold: float, words:
                 F.when(F.col("blocks") == 1, F.pmod(bucket, F.lit(bundles))).otherwise(bucket).alias("bundle"))
         .withColumn("block_a", F.least("block", "other")).withColumn("block_b", F.greatest("block", "other"))
     )
-    firsts = docs.join(candidates.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    firsts = probably_in(docs, "doc_id", candidates.select(F.col("first_id").alias("doc_id")))
     sets = firsts.select(ngram_sets(F.col("text"), words).alias("s")).select("s.*").dropDuplicates(["variant"])
     full = candidates.select("variant", "copies", "bands").join(sets, "variant")
     return tasks.drop("other").join(full, "variant").groupBy("bundle", "block_a", "block_b").applyInPandas(
