@@ -17,7 +17,7 @@ def probably_in(rows: DataFrame, key: str, keys: DataFrame, words: int = WORDS)
     whatever the input, and only the rows that pass go on to the exact join.
     """
     place = F.pmod(F.xxhash64(key), F.lit(64 * words))
-    word, bit = F.shiftright(place, 6), F.shiftleft(F.lit(1).cast("long"), (place % 64).cast("int"))
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
     bitmap = keys.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
     marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
     return rows.join(F.broadcast(bitmap), marked, "left_semi")
