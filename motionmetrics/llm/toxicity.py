@@ -19,7 +19,7 @@ from ..sources.tables import read_table
 from .hashing import BASE, mix, word_spans, _tables
 
 # Labelled documents that the chain is fitted on, at most; all documents are scored.
-SAMPLE = 12_000
+SAMPLE = 5000
 FEATURES = 1 << 17
 # Bytes of a word's beginnings that are features besides the whole word.
 BEGINNINGS = (5, 7)
