@@ -96,28 +96,30 @@ def phase_by_position(cohort: DataFrame, export_rows: DataFrame) -> DataFrame:
     )
 
 
-def team_phase_intensity(runs: DataFrame, players: DataFrame, export_rows: DataFrame) -> DataFrame:
+def team_phase_intensity(runs: DataFrame, players: DataFrame, teams: DataFrame, flat: DataFrame,
+                         export_rows: DataFrame) -> DataFrame:
     """Per team and round: relative runs, runs per scheduled game of that team and mean intensity.
 
     A team's scheduled games in a round are the listed matches it plays in,
-    home or away; runs take the player's team from the player lookup.
+    home or away; runs take the player's team from the player lookup. Teams are
+    matched by id, as their short codes may change between matches.
     """
-    sides = export_rows.where(F.col("round").isNotNull()).select(
-        "round", F.explode(F.array("home_team_short", "away_team_short")).alias("team_short")
-    ).where(F.col("team_short").isNotNull())
-    scheduled = sides.groupBy("team_short", "round").agg(F.count(F.lit(1)).alias("n_games"))
+    rounds = export_rows.select("game_id", "round").where(F.col("round").isNotNull())
+    sides = flat.select("game_id", F.explode(F.array("home_team_id", "away_team_id")).cast("string").alias("team_id"))
+    scheduled = sides.where(F.col("team_id").isNotNull()).join(rounds, "game_id").groupBy("team_id", "round").agg(
+        F.count(F.lit(1)).alias("n_games"))
     rows = (
         runs.select("game_id", "player_id", "pct_of_vmax", "distance_m")
-        .join(players.select("player_id", "team_short"), "player_id", "left")
-        .join(export_rows.select("game_id", "round"), "game_id", "left")
-        .where(F.col("team_short").isNotNull() & F.col("round").isNotNull())
+        .join(players.select("player_id", "team_id"), "player_id")
+        .join(rounds, "game_id")
     )
-    agg = rows.groupBy("team_short", "round").agg(
+    agg = rows.groupBy("team_id", "round").agg(
         F.count(F.lit(1)).alias("total_runs"),
         F.sum("distance_m").alias("total_distance_m"),
         (F.lit(100.0) * F.avg("pct_of_vmax")).alias("mean_pct_of_vmax_pct"),
     )
-    out = scheduled.join(agg, ["team_short", "round"], "left")
+    names = teams.select(F.col("team_id").cast("string").alias("team_id"), "team_short").where(F.col("team_short").isNotNull())
+    out = scheduled.join(names, "team_id").join(agg, ["team_id", "round"], "left")
     runs_n = F.coalesce("total_runs", F.lit(0)).cast("long")
     return out.select(
         "team_short", "round", "n_games", runs_n.alias("total_runs"),

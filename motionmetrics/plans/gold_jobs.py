@@ -279,4 +279,4 @@ def phase_by_position_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_phase_intensity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team and round: relative runs per scheduled game of the team and mean intensity."""
     ctx = JobContext(spark, data_dir)
-    return mt.team_phase_intensity(ctx.runs, ctx.players, ctx.export_rows)
+    return mt.team_phase_intensity(ctx.runs, ctx.players, ctx.teams, ctx.flat, ctx.export_rows)

@@ -9,14 +9,14 @@ from ..config import ALIVE, BALL_ID, PUBLISHED
 from ..operators.kinematics import frame_speed, player_vmax, tag_frames
 from ..operators.runs import relative_runs
 from ..schemas import TRACKING_COLUMNS
-from ..sources.landing import discover_games, game_lines, good_game_frames, line_verdicts, parse_lines
-from ..sources.tables import Lake, read_table
+from ..sources.landing import STAGED_GAME, discover_games, game_lines, good_game_frames, line_verdicts, parse_lines
+from ..sources.tables import Lake, read_table, stage_table
 
 BRONZE_FRAMES = "bronze/tracking"
 
 
 def _landing(spark: SparkSession, data_dir: str):
-    games = discover_games(read_table(spark, data_dir, "file_listing"))
+    games = discover_games(read_table(spark, data_dir, "file_listing")).where(F.col("game_id").rlike(STAGED_GAME))
     parsed = parse_lines(game_lines(games, read_table(spark, data_dir, "frame_lines")))
     return games, parsed
 
@@ -38,8 +38,9 @@ def stage_landed_games(spark: SparkSession, data_dir: str, lake: Lake | None = N
 
     Bad games are recorded with their first error and skipped whole; games
     already in the frame table, or appended by an earlier run, are skipped,
-    so a rerun after a stop adds nothing twice.  The per-game report of the
-    run is written beside the bronze table.
+    so a rerun after a stop adds nothing twice.  An append that stopped half-way
+    is not part of the table, so its games are staged again, whole.  The
+    per-game report of the run is written beside the bronze table.
     """
     lake = lake or Lake.for_source(spark, data_dir)
     games, parsed = _landing(spark, data_dir)
@@ -94,13 +95,13 @@ def tracking_audit(frames: DataFrame) -> DataFrame:
     """
     others = [c for c in frames.columns if c not in ("game_id", "player_id", "frame_id")]
     row = F.struct(*[F.col(c) for c in others])
-    keys = frames.groupBy("game_id", "player_id", "frame_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
-    )
+    keys = stage_table(frames.groupBy("game_id", "player_id", "frame_id").agg(
+        F.count(F.lit(1)).alias("_rows"), (~F.min(row).eqNullSafe(F.max(row))).alias("_conflict")
+    ), "frame_keys")
     per_game = keys.groupBy("game_id").agg(
         F.sum("_rows").alias("n_rows"),
         F.count_if(F.col("_rows") > 1).alias("n_repeated_keys"),
-        F.count_if(~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("n_conflicting_keys"),
+        F.count_if("_conflict").alias("n_conflicting_keys"),
     )
     frames_per_game = keys.select("game_id", "frame_id").distinct().groupBy("game_id").agg(
         F.count(F.lit(1)).alias("n_frames")

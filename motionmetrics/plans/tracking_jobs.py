@@ -63,7 +63,7 @@ def player_game_vmax_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_vmax_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based top speed per player with a 2-decimal threshold."""
-    return player_vmax_approx(speeds_of(spark, data_dir), PUBLISHED)
+    return player_vmax_approx(frame_speed(tracking(spark, data_dir), PUBLISHED), PUBLISHED)
 
 
 class SilverTables:
@@ -105,12 +105,12 @@ def relative_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def absolute_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs at or above a flat 20 km/h."""
-    return absolute_runs(speeds_of(spark, data_dir), PUBLISHED)
+    return absolute_runs(frame_speed(tracking(spark, data_dir), PUBLISHED), PUBLISHED)
 
 
 def absolute_run_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat-rule run counts per player (periods ignored), written and exported as CSV."""
-    counts = absolute_run_counts(speeds_of(spark, data_dir), PUBLISHED)
+    counts = absolute_run_counts(frame_speed(tracking(spark, data_dir), PUBLISHED), PUBLISHED)
     lake = Lake.for_source(spark, data_dir)
     stored = lake.write(counts, "gold/hsr_absolute_runs")
     export_csv(stored, lake.path("exports/hsr_absolute_runs.csv"), order_by=["player_id"])

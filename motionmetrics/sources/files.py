@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from ..schemas import ABSOLUTE_COUNTS, MATCH, MATCH_EXPORT, ROSTER
 from .landing import LANDING_ROOT, TRACKING_FILE, frames_of_lines, parse_lines
-from .tables import read_csv_export
+from .tables import exported_schema, read_csv_export
 
 
 def read_landed_lines(spark: SparkSession, landing_root: str, pattern: str = "tracking/*.jsonl.bz2") -> DataFrame:
@@ -124,9 +124,8 @@ def read_exports(spark: SparkSession, folder: str, schemas: dict[str, T.StructTy
     """Reload the exported CSVs of a gold build with declared schemas (ids stay text).
 
     Returns a dict by export name; the match list and the flat counts are
-    optional and map to None when absent.  Run, comparison and summary
-    exports are read with ``schemas`` when given, else with header-only
-    string columns.
+    optional and map to None when absent.  Types come from the schema stored
+    with an export, else from ``schemas``, else all columns are text.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -147,7 +146,7 @@ def read_exports(spark: SparkSession, folder: str, schemas: dict[str, T.StructTy
                 out[name] = None
                 continue
             raise FileNotFoundError(path)
-        schema = schemas.get(name)
+        schema = exported_schema(spark, path) or schemas.get(name)
         out[name] = (read_csv_export(spark, path, schema) if schema is not None
                      else spark.read.option("header", True).csv(path))
     return out

@@ -23,6 +23,8 @@ from ..schemas import RAW_FRAME, TRACKING_COLUMNS
 
 LANDING_ROOT = "/landing/"
 TRACKING_FILE = r"^/landing/tracking/([^/]+)\.jsonl\.bz2$"
+# Only files named by a match id are staged; discovery lists every tracking file.
+STAGED_GAME = "^[0-9]+$"
 
 PARSE_SCHEMA = T.StructType(RAW_FRAME.fields + [T.StructField("_corrupt", T.StringType())])
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
@@ -64,9 +66,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse each line against the raw frame schema; flags blank and bad lines."""
     blank = F.col("value").isNull() | F.regexp_like(F.col("value"), F.lit(r"^\s*$"))
     parsed = F.from_json(F.col("value"), PARSE_SCHEMA, PARSE_OPTIONS)
+    # The parser stops after the first object. A line without inner braces holds one; others are parsed as a list.
+    flat = F.regexp_like(F.col("value"), F.lit(r"^\s*\{[^{}]*\}\s*$"))
+    listed = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), "array<string>")
+    single = flat | F.coalesce(F.size(listed) == 1, F.lit(False))
     return lines.withColumn("_blank", blank).withColumn(
         "j", F.when(~F.col("_blank"), parsed)
-    ).withColumn("_bad", ~F.col("_blank") & (F.col("j").isNull() | F.col("j._corrupt").isNotNull()))
+    ).withColumn("_bad", ~F.col("_blank") & (F.col("j").isNull() | F.col("j._corrupt").isNotNull() | ~single))
 
 
 def line_verdicts(games: DataFrame, parsed: DataFrame, staged_games: DataFrame) -> DataFrame:
@@ -88,7 +94,7 @@ def line_verdicts(games: DataFrame, parsed: DataFrame, staged_games: DataFrame)
     error = F.when(
         n_bad > 0,
         F.concat(F.lit("line "), F.col("_first_bad.line_no").cast("string"), F.lit(" does not parse: "),
-                 F.substring(F.col("_first_bad.value"), 1, 200)),
+                 F.col("_first_bad.value")),
     )
     return out.select("game_id", status.alias("status"), n_lines.alias("n_lines"), n_bad.alias("n_bad_lines"),
                       error.alias("error"))

@@ -38,7 +38,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
 
 
 class Lake:
-    """Layer tables (bronze, silver, gold) under one root folder."""
+    """Layer tables (bronze, silver, gold) under one root folder.
+
+    Each write has a folder of its own. It becomes part of the table when the
+    next manifest, the list of the table's folders, is there. A write that
+    stops half-way therefore changes nothing, and results returned earlier
+    keep reading the folders they were planned on after an overwrite.
+    """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
@@ -57,35 +63,44 @@ class Lake:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
-    def exists(self, table: str) -> bool:
-        fs, hpath = self._fs(self.path(table))
-        return bool(fs.exists(hpath))
-
-    def _save_schema(self, table: str, schema: T.StructType) -> None:
-        # Kept beside the data so partition columns read back with their declared types.
-        fs, hpath = self._fs(self.path(table) + "/_schema.json")
-        out = fs.create(hpath, True)
-        out.write(bytearray(schema.json().encode("utf-8")))
-        out.close()
-
-    def _load_schema(self, table: str) -> T.StructType | None:
-        fs, hpath = self._fs(self.path(table) + "/_schema.json")
-        if not fs.exists(hpath):
-            return None
-        stream = fs.open(hpath)
+    def _manifest(self, table: str) -> tuple[int, dict]:
+        """Number and content of the table's latest manifest; (0, {}) before the first write."""
+        fs, folder = self._fs(self.path(table) + "/_manifests")
+        if not fs.exists(folder):
+            return 0, {}
+        numbers = [int(n) for f in fs.listStatus(folder) if (n := f.getPath().getName()).isdigit()]
+        if not numbers:
+            return 0, {}
+        fs, file = self._fs(f"{self.path(table)}/_manifests/{max(numbers)}")
+        stream = fs.open(file)
         try:
             text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return T.StructType.fromJson(json.loads(text))
+        return max(numbers), json.loads(text)
+
+    def _commit(self, table: str, number: int, content: dict) -> None:
+        """Make ``content`` the manifest after ``number``; fails if another writer was faster."""
+        name = f"{self.path(table)}/_manifests/{number + 1}"
+        fs, draft = self._fs(f"{self.path(table)}/_manifests/draft-{uuid.uuid4().hex}")
+        out = fs.create(draft, False)
+        out.write(bytearray(json.dumps(content).encode("utf-8")))
+        out.close()
+        if not fs.rename(draft, self._fs(name)[1]):
+            raise RuntimeError(f"{table} was written by someone else at the same time")
+
+    def exists(self, table: str) -> bool:
+        return self._manifest(table)[0] > 0
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        schema = schema or self._load_schema(table)
-        reader = self.spark.read.format(self.fmt)
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.load(self.path(table))
-        return df.select(*schema.fieldNames()) if schema is not None else df
+        _, manifest = self._manifest(table)
+        if not manifest:
+            raise FileNotFoundError(self.path(table))
+        schema = schema or T.StructType.fromJson(manifest["schema"])
+        paths = [f"{self.path(table)}/_write={part}" for part in manifest["parts"]]
+        # A folder's own name is a partition value too, so that all parts have one layout.
+        return self.spark.read.format(self.fmt).schema(schema).option("basePath", self.path(table)).load(paths) \
+            .select(*schema.fieldNames())
 
     def write(self, df: DataFrame, table: str, *, mode: str = "overwrite",
               partition_by: list[str] | tuple[str, ...] = (),
@@ -98,13 +113,17 @@ class Lake:
         one, and files carry narrow min/max statistics for the clustered
         columns.  Files are capped at ``MAX_RECORDS_PER_FILE`` rows.
         """
+        number, manifest = self._manifest(table)
+        schema = df.schema
         if partition_by:
             df = df.repartitionByRange(*partition_by, *cluster_by)
-        writer = df.write.mode(mode).format(self.fmt).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        writer = df.write.mode("error").format(self.fmt).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(table))
-        self._save_schema(table, df.schema)
+        part = uuid.uuid4().hex
+        writer.save(f"{self.path(table)}/_write={part}")
+        parts = [*manifest.get("parts", []), part] if mode == "append" else [part]
+        self._commit(table, number, {"schema": schema.jsonValue(), "parts": parts})
         stored = self.read(table)
         self._log(table, mode, stored.count())
         return stored
@@ -112,7 +131,7 @@ class Lake:
     def _log(self, table: str, mode: str, rows: int) -> None:
         log_path = self.path("_write_log")
         version = 0
-        if self.exists("_write_log"):
+        if self._logged():
             last = (
                 self.spark.read.schema(WRITE_LOG).parquet(log_path)
                 .where(F.col("table") == table).agg(F.max("version")).first()[0]
@@ -122,8 +141,12 @@ class Lake:
         entry = self.spark.createDataFrame([(table, version, mode, rows, now)], WRITE_LOG)
         entry.coalesce(1).write.mode("append").parquet(log_path)
 
+    def _logged(self) -> bool:
+        fs, log = self._fs(self.path("_write_log"))
+        return bool(fs.exists(log))
+
     def write_log(self) -> DataFrame:
-        if not self.exists("_write_log"):
+        if not self._logged():
             return self.spark.createDataFrame([], WRITE_LOG)
         return self.spark.read.schema(WRITE_LOG).parquet(self.path("_write_log"))
 
@@ -133,24 +156,68 @@ def stage_table(df: DataFrame, label: str = "stage") -> DataFrame:
 
     Like a reliable checkpoint this cuts the lineage (a lost executor does not
     recompute upstream work), and the stored copy is columnar: later scans
-    read only the columns they need and push filters down.
+    read only the columns they need and push filters down.  The copy is
+    deleted when the application ends.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     path = f"{checkpoint_root(spark)}/staged/{label}-{uuid.uuid4().hex}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     df.write.mode("error").parquet(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
 
 
+# Text survives a round trip: padding is kept, quotes are doubled, and a value may hold line breaks.
+CSV_OPTIONS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"', "quote": '"'}
+
+
 def export_csv(df: DataFrame, path: str, *, order_by=None) -> str:
-    """Write a small mart as a single CSV file with a header row (folder with one part file)."""
-    one = df.repartition(1)
-    if order_by is not None:
-        one = one.sortWithinPartitions(*order_by)
-    one.write.mode("overwrite").option("header", True).csv(path)
+    """Write a table as a single CSV file with a header row, ``part-00000.csv`` in the folder ``path``.
+
+    The rows are sorted and written in parallel; the sorted parts are then
+    joined byte by byte. The columns' types are stored beside the file.
+    """
+    spark = df.sparkSession
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    parts = f"{path}-parts-{uuid.uuid4().hex}"
+    rows = df.orderBy(*order_by) if order_by is not None else df
+    rows.write.mode("error").options(**CSV_OPTIONS).csv(parts)
+
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs, folder = target.getFileSystem(conf), jvm.org.apache.hadoop.fs.Path(parts)
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(path + "/part-00000.csv"), True)
+    try:
+        out.write(bytearray((",".join(df.columns) + "\n").encode("utf-8")))
+        for name in sorted(f.getPath().getName() for f in fs.listStatus(folder)):
+            if name.startswith("part-"):
+                piece = fs.open(jvm.org.apache.hadoop.fs.Path(folder, name))
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(piece, out, 1 << 20, False)
+                piece.close()
+    finally:
+        out.close()
+    fs.delete(folder, True)
+    types = fs.create(jvm.org.apache.hadoop.fs.Path(path + "/_schema.json"), True)
+    types.write(bytearray(df.schema.json().encode("utf-8")))
+    types.close()
     return path
 
 
+def exported_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """The column types stored with an export; None for a CSV from elsewhere."""
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path + "/_schema.json")
+    fs = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(file):
+        return None
+    stream = fs.open(file)
+    try:
+        return T.StructType.fromJson(json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+    finally:
+        stream.close()
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an exported CSV back with a declared schema (ids stay text)."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+    """Read an exported CSV back with a declared schema (ids stay text, a quoted nothing is an empty text, not null)."""
+    options = CSV_OPTIONS | {"header": True, "multiLine": True, "nullValue": "\0"}
+    return spark.read.schema(schema).options(**options).csv(path)

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..operators.joins import join_checked
 from ..schemas import TRACKING_COLUMNS
-from ..sources.landing import LANDING_ROOT, TRACKING_FILE, frames_of_lines, line_verdicts, parse_lines
+from ..sources.landing import LANDING_ROOT, STAGED_GAME, TRACKING_FILE, frames_of_lines, line_verdicts, parse_lines
 from ..sources.tables import Lake
 
 STREAM_FRAMES = "bronze/tracking_stream"
@@ -29,7 +30,7 @@ STREAM_QUARANTINE = "bronze/quarantine_stream"
 def _batch_games(batch: DataFrame) -> DataFrame:
     path = F.concat(F.lit(LANDING_ROOT), F.col("file_name"))
     name = F.regexp_extract(path, TRACKING_FILE, 1)
-    return batch.withColumn("game_id", name).where((F.col("game_id") != "") & ~F.col("game_id").startswith("."))
+    return batch.withColumn("game_id", name).where(F.col("game_id").rlike(STAGED_GAME))
 
 
 def ingest_batch(batch: DataFrame, staged_games: DataFrame, lake: Lake) -> None:
@@ -48,7 +49,7 @@ def ingest_batch(batch: DataFrame, staged_games: DataFrame, lake: Lake) -> None:
     )
     lake.write(bad, STREAM_QUARANTINE, mode="append")
     ok = verdicts.where(F.col("status") == "ok").select("game_id")
-    frames = frames_of_lines(parsed).join(F.broadcast(ok), "game_id", "left_semi").select(*TRACKING_COLUMNS)
+    frames = join_checked(frames_of_lines(parsed), ok, "game_id", "left_semi").select(*TRACKING_COLUMNS)
     lake.write(frames.withColumn("_ingested_at", F.current_timestamp()), STREAM_FRAMES, mode="append",
                partition_by=("game_id",), cluster_by=("frame_id",))
 

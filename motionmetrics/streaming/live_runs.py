@@ -18,8 +18,6 @@ stream's checkpoint, a restart neither loses nor repeats runs.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,9 +28,6 @@ from ..operators.runs import absolute_runs, relative_runs
 from ..schemas import RUN_COLUMNS, TRACKING_COLUMNS
 from ..sources.tables import Lake
 
-# Game ids that appear unescaped in partition folder names.
-_PLAIN_ID = re.compile(r"^[A-Za-z0-9_.-]+$")
-
 
 class LiveRuns:
     """Frame store and run table of one live detector in a lake."""
@@ -61,10 +56,8 @@ class LiveRuns:
         touched = [r[0] for r in rows.select("game_id").distinct().collect()]
         if not touched:
             return
-        if all(_PLAIN_ID.match(g) for g in touched):
-            paths = [f"{self.store}/game_id={g}" for g in touched]
-        else:
-            paths = [self.store]
+        escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+        paths = [f"{self.store}/game_id={escape(g)}" for g in touched]
         stored = (
             spark.read.schema(rows.schema).option("basePath", self.store)
             .parquet(*paths)

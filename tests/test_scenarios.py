@@ -1,208 +1,133 @@
-"""Hand-worked scenarios of speed, top speed and run detection on built trajectories."""
-
-import math
+"""What speed, top speed and run detection say about players on built courses."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from motionmetrics.config import LIBRARY, PUBLISHED
 from motionmetrics.operators.kinematics import frame_speed, player_vmax, tag_frames
 from motionmetrics.operators.runs import absolute_run_counts, absolute_runs, compare_definitions, hsr_workflow, relative_runs
 from motionmetrics.schemas import RUN_COLUMNS
 
-from .frames import frames_df, run, speeds_to_rows
+from .frames import DASH, JOG, KMH, SPRINT, STRIDE, STROLL, Course, frames_df
+
+
+def speeds_of(spark, *courses):
+    return frame_speed(frames_df(spark, *courses))
+
+
+def spans(runs):
+    """(player, first frame, last frame) of each run."""
+    return sorted((r.player_id, r.start_frame_id, r.end_frame_id) for r in runs.collect())
+
+
+def relative(speeds, cfg=LIBRARY):
+    return relative_runs(tag_frames(speeds, player_vmax(speeds, cfg)), cfg)
 
 
-def speeds_by_frame(df):
-    return {r.frame_id: r.speed_kmh for r in df.collect()}
+def test_speed_follows_the_steps_in_both_directions(spark):
+    speeds = speeds_of(spark, Course("ines").leg(3, JOG).leg(2, DASH))
+    found = [r.speed_kmh for r in speeds.orderBy("frame_id").collect()]
+    assert found == [None, *[JOG * KMH] * 3, *[DASH * KMH] * 2]
 
 
-def bounds(runs_df, player=None):
-    rows = runs_df if player is None else runs_df.where(F.col("player_id") == player)
-    return sorted((r.start_frame_id, r.end_frame_id) for r in rows.collect())
+def test_no_speed_after_a_pause_or_without_coordinates(spark):
+    course = Course("ines").leg(2, JOG).pause(4).leg(4, JOG)
+    lost = list(course.rows[5])
+    lost[8] = float("nan")
+    course.rows[5] = tuple(lost)
+    found = {r.frame_id: r.speed_kmh for r in speeds_of(spark, course).collect()}
+    assert [f for f, v in sorted(found.items()) if v is None] == [100, 107, 109, 110]
 
 
-def library_runs(spark, rows):
-    res = hsr_workflow(frame_speed(frames_df(spark, rows)), LIBRARY)
-    return res
+def test_a_jump_counts_as_the_highest_speed(spark):
+    found = [r.speed_kmh for r in speeds_of(spark, Course("ines").leg(1, 17.0)).orderBy("frame_id").collect()]
+    assert found == [None, 45.0]
 
 
-def test_speed_is_distance_per_frame(spark):
-    rows = [("g", f, 1, f * 40, "alive", "h", "h", "p", x, 0.0, 0.0) for f, x in [(0, 0.0), (1, 0.4), (2, 0.8)]]
-    s = speeds_by_frame(frame_speed(frames_df(spark, rows)))
-    assert s[0] is None
-    assert s[1] == pytest.approx(36.0, abs=1e-4) and s[2] == pytest.approx(36.0, abs=1e-4)
+def test_dead_ball_repeats_and_conflicts(spark):
+    course = Course("ines").leg(4, JOG)
+    first, second, third, fourth, fifth = course.rows
+    dead = fifth[:4] + ("dead",) + fifth[5:]
+    elsewhere = fourth[:8] + (30.0,) + fourth[9:]
+    found = {r.frame_id: r.speed_kmh for r in speeds_of(spark, [first, second, second, third, fourth, elsewhere, dead]).collect()}
+    assert found == {100: None, 101: JOG * KMH, 102: JOG * KMH}
 
 
-def test_gap_gives_null(spark):
-    rows = [("g", f, 1, f * 40, "alive", "h", "h", "p", x, 0.0, 0.0) for f, x in [(0, 0.0), (1, 0.4), (10, 4.0)]]
-    s = speeds_by_frame(frame_speed(frames_df(spark, rows)))
-    assert s[0] is None and s[10] is None and s[1] == pytest.approx(36.0, abs=1e-4)
+def test_two_games_of_a_player_stay_apart(spark):
+    speeds = speeds_of(spark, Course("ines", game="901").leg(5, JOG), Course("ines", game="902", frame=106).leg(5, DASH))
+    starts = speeds.where("speed_kmh is null").collect()
+    assert sorted((r.game_id, r.frame_id) for r in starts) == [("901", 100), ("902", 106)]
 
 
-def test_speed_is_clipped(spark):
-    rows = [("g", f, 1, f * 40, "alive", "h", "h", "p", x, 0.0, 0.0) for f, x in [(0, 0.0), (1, 100.0)]]
-    assert speeds_by_frame(frame_speed(frames_df(spark, rows)))[1] == 45.0
+def test_one_glitch_leaves_the_top_speed_alone(spark):
+    top = player_vmax(speeds_of(spark, Course("ines").leg(420, STRIDE).leg(1, 6.0).leg(30, STRIDE)), LIBRARY).first()
+    assert (top.vmax_kmh, top.frame_count) == (STRIDE * KMH, 451)
 
 
-def test_null_and_nan_coordinates(spark):
-    pts = [(0, 0.0, 0.0), (1, 0.25, 0.0), (2, float("nan"), 0.0), (3, 0.75, 0.0), (4, 1.0, None), (5, 1.25, 0.0),
-           (6, 1.5, 0.0)]
-    rows = [("g", f, 1, f * 40, "alive", "h", "h", "p", x, y, 0.0) for f, x, y in pts]
-    s = speeds_by_frame(frame_speed(frames_df(spark, rows)))
-    assert [s[f] for f in range(7)] == [None, 22.5, None, None, None, None, 22.5]
+@pytest.mark.parametrize("frames, doubtful", [(37, True), (249, True), (250, False), (611, False)])
+def test_top_speeds_need_250_speeds(spark, frames, doubtful):
+    top = player_vmax(speeds_of(spark, Course("ines").leg(frames, JOG))).first()
+    assert (top.frame_count, top.low_confidence) == (frames, doubtful)
 
 
-def test_diagonal_movement(spark):
-    # Steps of 0.1875 m and 0.25 m make 0.3125 m per frame: exactly 28.125 km/h.
-    rows = [("g", f, 1, f * 40, "alive", "h", "h", "p", 0.1875 * f, 0.25 * f, 0.0) for f in range(3)]
-    s = speeds_by_frame(frame_speed(frames_df(spark, rows)))
-    assert s[1] == 28.125 and s[2] == 28.125
+def test_the_personal_threshold_finds_other_runs_than_the_flat_one(spark):
+    # The winger's second effort is over 20 km/h but easy for them; the veteran never gets there at all.
+    winger = Course("winger").leg(280, DASH).leg(40, STROLL).leg(45, STRIDE).leg(9, STROLL)
+    veteran = Course("veteran").leg(270, JOG).leg(33, STROLL).leg(31, JOG).leg(7, STROLL)
+    steady = Course("steady").leg(290, STRIDE).leg(12, STROLL)
+    speeds = speeds_of(spark, winger, veteran, steady)
+    assert spans(relative(speeds)) == [
+        ("steady", 101, 390), ("veteran", 101, 370), ("veteran", 404, 434), ("winger", 101, 380)]
+    assert spans(absolute_runs(speeds, LIBRARY)) == [("steady", 101, 390), ("winger", 101, 380), ("winger", 421, 465)]
+    by_player = {r.player_id: (r.run_delta, r.category, r.pct_change) for r in compare_definitions(speeds, LIBRARY).collect()}
+    assert by_player == {"winger": (-1, "lost", -50.0), "veteran": (2, "gained", None), "steady": (0, "unchanged", 0.0)}
 
 
-def test_dead_ball_and_repeats(spark):
-    base = [("g", f, 1, f * 40, "alive", "h", "h", "p", 0.25 * f, 0.0, 0.0) for f in range(4)]
-    dead = [("g", 4, 1, 160, "dead", "h", "h", "p", 1.0, 0.0, 0.0)]
-    repeat = [base[2]]
-    conflict = [("g", 3, 1, 120, "alive", "h", "h", "p", 9.0, 0.0, 0.0)]
-    s = speeds_by_frame(frame_speed(frames_df(spark, base + dead + repeat + conflict)))
-    assert sorted(s) == [0, 1, 2]
-    assert s[2] == 22.5
+@pytest.mark.parametrize("frames, runs", [(11, 1), (24, 1), (25, 2), (90, 2)])
+def test_a_run_lasts_a_second(spark, frames, runs):
+    speeds = speeds_of(spark, Course("ines").leg(260, SPRINT).leg(8, STROLL).leg(frames, SPRINT).leg(8, STROLL))
+    assert relative(speeds).count() == runs
 
 
-def test_games_never_interact(spark):
-    a = speeds_to_rows(run((30, 60)), game="g1")
-    b = [(g, f, p, t, bs, bo, tm, pl, x + 40.0, y, z) for (g, f, p, t, bs, bo, tm, pl, x, y, z)
-         in speeds_to_rows(run((10, 60)), game="g2")]
-    s = frame_speed(frames_df(spark, a + b))
-    per_game = {(r.game_id, r.frame_id): r.speed_kmh for r in s.collect()}
-    assert per_game[("g1", 0)] is None and per_game[("g2", 0)] is None
-    assert per_game[("g1", 5)] == pytest.approx(30, abs=1e-3) and per_game[("g2", 5)] == pytest.approx(10, abs=1e-3)
+def test_no_run_without_a_sustained_effort(spark):
+    found = hsr_workflow(speeds_of(spark, Course("ines").leg(330, STROLL).leg(17, DASH).leg(30, STROLL)), LIBRARY)
+    assert found.runs.count() == found.summary.count() == 0
 
 
-def test_spike_does_not_lift_vmax(spark):
-    rows = speeds_to_rows(run((30, 500), (90, 1), (30, 1)))
-    v = player_vmax(frame_speed(frames_df(spark, rows)), LIBRARY).first()
-    assert v.vmax_kmh == pytest.approx(30, abs=1e-3) and v.frame_count == 501
+def test_the_threshold_itself_is_fast_enough(spark):
+    # 0.234375 is exactly three quarters of 0.3125.
+    speeds = speeds_of(spark, Course("ines").leg(300, SPRINT).leg(28, STRIDE).leg(6, STROLL))
+    assert player_vmax(speeds, LIBRARY).first().speed_threshold_kmh == STRIDE * KMH
+    assert spans(relative(speeds)) == [("ines", 101, 428)]
 
 
-def test_sparse_player_is_low_confidence(spark):
-    v = player_vmax(frame_speed(frames_df(spark, speeds_to_rows(run((25, 50))))), LIBRARY).first()
-    assert v.frame_count == 49 and v.low_confidence is True
+def test_half_time_ends_a_run_but_not_a_flat_count(spark):
+    speeds = speeds_of(spark, Course("ines").leg(270, SPRINT).half_time().leg(60, SPRINT))
+    assert spans(relative(speeds)) == [("ines", 101, 370), ("ines", 371, 430)]
+    assert absolute_run_counts(speeds, LIBRARY).first().runs_absolute == 1
 
 
-def test_trusted_player(spark):
-    v = player_vmax(frame_speed(frames_df(spark, speeds_to_rows(run((25, 300))))), LIBRARY).first()
-    assert v.frame_count == 299 and v.low_confidence is False
+def test_a_run_over_the_edge_of_a_frame_block_stays_whole(spark):
+    speeds = speeds_of(spark, Course("ines", frame=32_480).leg(265, JOG / 2).leg(52, DASH).leg(260, JOG / 2))
+    assert speeds.where("speed_kmh is null").count() == 1
+    assert spans(relative(speeds)) == [("ines", 32_746, 32_797)]
 
 
-def test_249_and_250_speeds(spark):
-    few = player_vmax(frame_speed(frames_df(spark, speeds_to_rows(run((25, 250)), player="a")))).first()
-    enough = player_vmax(frame_speed(frames_df(spark, speeds_to_rows(run((25, 251)), player="b")))).first()
-    assert (few.frame_count, few.low_confidence) == (249, True)
-    assert (enough.frame_count, enough.low_confidence) == (250, False)
+def test_figures_of_a_run_and_its_summary(spark):
+    found = hsr_workflow(speeds_of(spark, Course("ines").leg(320, SPRINT).leg(44, STROLL).leg(75, SPRINT).leg(5, STROLL)), LIBRARY)
+    assert found.runs.columns == RUN_COLUMNS
+    second = found.runs.orderBy("start_frame_id").collect()[1]
+    assert (second.n_frames, second.duration_sec) == (75, 3.0)
+    assert second.distance_m == pytest.approx(75 * SPRINT)
+    assert second.pct_of_vmax == pytest.approx(1.0)
+    assert found.summary.first().total_runs == 2
 
 
-def fast_slow_rows():
-    return (
-        speeds_to_rows(run((5, 50), (34, 300), (5, 50), (22, 50)), player="fast")
-        + speeds_to_rows(run((5, 50), (26, 300), (5, 50), (22, 50)), player="slower")
-        + speeds_to_rows(run((18, 300), (5, 25), (14.5, 35), (5, 10)), player="slow")
-    )
+def test_the_ball_has_no_runs(spark):
+    found = hsr_workflow(speeds_of(spark, Course("ines").leg(300, SPRINT), Course("ball", team="ball").leg(300, DASH)), LIBRARY)
+    assert {r.player_id for r in found.runs.collect()} == {r.player_id for r in found.vmax.collect()} == {"ines"}
 
 
-def test_relative_versus_flat_definition(spark):
-    speeds = frame_speed(frames_df(spark, fast_slow_rows()))
-    res = hsr_workflow(speeds, LIBRARY)
-    ab = absolute_runs(speeds, LIBRARY)
-    assert bounds(res.runs, "fast") == [(51, 350)]
-    assert bounds(ab, "fast") == [(51, 350), (401, 449)]
-    assert bounds(res.runs, "slower") == [(51, 350), (401, 449)] == bounds(ab, "slower")
-    assert bounds(res.runs, "slow") == [(1, 300), (326, 360)]
-    assert bounds(ab, "slow") == []
-    cmp = {r.player_id: r for r in compare_definitions(speeds, LIBRARY).collect()}
-    assert (cmp["fast"].run_delta, cmp["fast"].category) == (-1, "lost")
-    assert cmp["slower"].category == "unchanged"
-    assert (cmp["slow"].run_delta, cmp["slow"].category, cmp["slow"].pct_change) == (2, "gained", None)
-    assert cmp["fast"].pct_change == -50.0
-
-
-def test_short_burst_is_not_a_run(spark):
-    res = library_runs(spark, speeds_to_rows(run((10, 300), (30, 20), (10, 10))))
-    assert res.runs.count() == 0 and res.summary.count() == 0
-
-
-def test_sustained_runs(spark):
-    res = library_runs(spark, speeds_to_rows(run((30, 300), (5, 25), (30, 60), (5, 10))))
-    assert bounds(res.runs) == [(1, 300), (326, 385)]
-
-
-def test_exactly_24_and_25_frames(spark):
-    base = run((33.75, 300), (5, 25))
-    rows = (speeds_to_rows(base + run((33.75, 24), (5, 10)), player="a")
-            + speeds_to_rows(base + run((33.75, 25), (5, 10)), player="b"))
-    runs = relative_runs(tag_frames(frame_speed(frames_df(spark, rows)),
-                                    player_vmax(frame_speed(frames_df(spark, rows)), LIBRARY)), LIBRARY)
-    assert bounds(runs, "a") == [(1, 300)]
-    assert bounds(runs, "b") == [(1, 300), (326, 350)]
-
-
-def test_speed_equal_to_threshold_qualifies(spark):
-    # 0.375 m and 0.28125 m per frame are exact in float: 33.75 km/h and exactly 75% of it.
-    rows = speeds_to_rows(run((33.75, 300), (25.3125, 40), (5, 10)))
-    speeds = frame_speed(frames_df(spark, rows))
-    vmax = player_vmax(speeds, LIBRARY)
-    assert vmax.first().speed_threshold_kmh == 25.3125
-    assert bounds(relative_runs(tag_frames(speeds, vmax), LIBRARY)) == [(1, 340)]
-
-
-def test_run_splits_at_period_change(spark):
-    first = speeds_to_rows(run((33.75, 300)), period=1)
-    second = speeds_to_rows(run((33.75, 100)), period=2, first_frame=300)
-    rows = first + [(g, f, p, t, bs, bo, tm, pl, x + float(first[-1][8]) + 0.375, y, z)
-                    for (g, f, p, t, bs, bo, tm, pl, x, y, z) in second]
-    speeds = frame_speed(frames_df(spark, rows))
-    runs = relative_runs(tag_frames(speeds, player_vmax(speeds, LIBRARY)), LIBRARY)
-    assert sorted((r.period_id, r.start_frame_id, r.end_frame_id) for r in runs.collect()) == [
-        (1, 1, 299), (2, 300, 399)]
-    counts = absolute_run_counts(speeds, LIBRARY).first()
-    assert counts.runs_absolute == 1
-
-
-def test_pipeline_columns_and_runs(spark):
-    rows = (speeds_to_rows(run((30, 400), (5, 25), (28, 50), (5, 25)), player="a")
-            + speeds_to_rows(run((25, 400), (5, 25), (22, 50)), player="b"))
-    res = library_runs(spark, rows)
-    assert res.runs.columns == RUN_COLUMNS
-    assert bounds(res.runs, "a") == [(1, 400), (426, 475)]
-    assert bounds(res.runs, "b") == [(1, 400), (426, 474)]
-    r = res.runs.where(F.col("player_id") == "a").orderBy("start_frame_id").first()
-    assert r.n_frames == 400 and r.duration_sec == 16.0
-    assert r.distance_m == pytest.approx(r.mean_speed_kmh * 400 / 25 / 3.6)
-    assert math.isclose(r.pct_of_vmax, r.peak_speed_kmh / r.vmax_kmh)
-    assert res.summary.where(F.col("player_id") == "a").first().total_runs == 2
-
-
-def test_ball_is_excluded(spark):
-    rows = (speeds_to_rows(run((30, 400), (28, 50)), player="p")
-            + speeds_to_rows(run((40, 450)), player="ball", team="ball"))
-    res = library_runs(spark, rows)
-    assert bounds(res.runs) == [(1, 449)]
-    assert res.vmax.where(F.col("player_id") == "ball").count() == 0
-
-
-def test_long_run_across_frame_blocks(spark):
-    # Frames 32740-32800 straddle a shuffle block edge; the run must stay whole.
-    rows = speeds_to_rows(run((10, 300), (33.75, 61), (10, 300)), first_frame=32440)
-    speeds = frame_speed(frames_df(spark, rows))
-    assert speeds.where(F.col("speed_kmh").isNull()).count() == 1
-    runs = relative_runs(tag_frames(speeds, player_vmax(speeds, LIBRARY)), LIBRARY)
-    assert bounds(runs) == [(32741, 32801)]
-
-
-def test_empty_input(spark):
-    empty = frames_df(spark, [])
-    speeds = frame_speed(empty)
-    res = hsr_workflow(speeds, PUBLISHED)
-    assert speeds.count() == 0 and res.vmax.count() == 0 and res.runs.count() == 0
-    assert res.runs.columns == RUN_COLUMNS
+def test_no_frames(spark):
+    found = hsr_workflow(speeds_of(spark), PUBLISHED)
+    assert found.vmax.count() == found.runs.count() == 0
+    assert found.runs.columns == RUN_COLUMNS
