@@ -45,9 +45,10 @@ def choose_bands(threshold: float, recall: float, max_values: int = MAX_VALUES)
     """
     found = None
     for rows in range(1, max_values + 1):
-        bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**rows)) if threshold < 1 else 1
-        if bands * rows <= max_values:
-            found = (bands, rows)
+        bands = math.ceil(math.log(1 - recall) / math.log1p(-threshold**rows)) if threshold < 1 else 1
+        if bands * rows > max_values:
+            break
+        found = (bands, rows)
     if found is None:
         raise ValueError(f"{max_values} values can't find {recall:.2%} of the pairs at {threshold}")
     return found
