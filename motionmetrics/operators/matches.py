@@ -105,7 +105,7 @@ def team_phase_intensity(runs: DataFrame, players: DataFrame, teams: DataFrame,
     matched by id, as their short codes may change between matches.
     """
     rounds = export_rows.select("game_id", "round").where(F.col("round").isNotNull())
-    sides = flat.select("game_id", F.explode(F.array("home_team_id", "away_team_id")).cast("string").alias("team_id"))
+    sides = flat.select("game_id", F.explode(F.array("home_team_id", "away_team_id").cast("array<string>")).alias("team_id"))
     scheduled = sides.where(F.col("team_id").isNotNull()).join(rounds, "game_id").groupBy("team_id", "round").agg(
         F.count(F.lit(1)).alias("n_games"))
     rows = (
