@@ -23,33 +23,39 @@ HASH_BITS = 48
 NOT_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def _words(line: Column) -> Column:
-    return F.split(F.lower(line), NOT_WORDS)
+def _group(word: Column) -> Column:
+    return F.pmod(F.shiftright(word, HASH_BITS), F.lit(FREQUENCY_GROUPS)).cast("int")
 
 
-def _group(word_hash: Column) -> Column:
-    return F.pmod(F.shiftright(word_hash, HASH_BITS), F.lit(FREQUENCY_GROUPS)).cast("int")
+def word_set(line: Column) -> Column:
+    """The sorted hashes of a line's distinct words in lower case."""
+    words = F.array_remove(F.split(F.lower(line), NOT_WORDS), "")
+    return F.sort_array(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))))
 
 
-def rarity(docs: DataFrame) -> Column:
-    """For each frequency group its place from rare to common, as a constant array, counted over all documents."""
-    words = docs.select(F.explode(_words(F.col("text"))).alias("word"))
-    counts = dict(words.groupBy(_group(F.xxhash64("word")).alias("g")).count().collect())
+def lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Every line of enough words as its set, with its document's id, a hash of the document's text, and its number."""
+    # The text is hashed before it is split, so once and not for every line.
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    split = hashed.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # A filter on a plain column would move below it and build every set a second time; it can't pass explode.
+    built = split.select("doc_id", "text_hash", "line_no", F.explode(F.array(word_set(F.col("line")))).alias("words"))
+    return built.where(F.size("words") >= min_words).withColumn("set_hash", F.xxhash64("words"))
+
+
+def rarity(sets: DataFrame) -> Column:
+    """For each frequency group its place from rare to common, as a constant array, counted over all lines."""
+    counts = dict(sets.select(F.explode("words").alias("word")).groupBy(_group(F.col("word")).alias("g")).count().collect())
     order = sorted(range(FREQUENCY_GROUPS), key=lambda g: (counts.get(g, 0), g))
     place = {g: i for i, g in enumerate(order)}
     return F.split(F.lit(" ".join(str(place[g]) for g in range(FREQUENCY_GROUPS))), " ").cast("array<long>")
 
 
-def word_set(line: Column, places: Column) -> Column:
-    """A line's distinct words from rare to common, each as its rarity and its hash in one number."""
-    hashes = F.transform(F.filter(F.array_distinct(_words(line)), lambda w: w != ""), lambda w: F.xxhash64(w))
-    return F.sort_array(F.transform(hashes, lambda h: F.shiftleft(F.get(places, _group(h)), HASH_BITS).bitwiseOR(
-        h.bitwiseAND(F.lit((1 << HASH_BITS) - 1)))))
-
-
-def lines(docs: DataFrame) -> DataFrame:
-    """Every line with its document's id, a hash of the document's text, and its number."""
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+def rare_first(words: Column, places: Column) -> Column:
+    """A set's words from rare to common, each as its rarity and the end of its hash in one number."""
+    place = lambda w: F.coalesce(F.get(places, _group(w)), F.lit(0).cast("long"))
+    return F.sort_array(F.transform(words, lambda w: F.shiftleft(place(w), HASH_BITS).bitwiseOR(
+        w.bitwiseAND(F.lit((1 << HASH_BITS) - 1)))))
 
 
 def similar_lines(sets: DataFrame, threshold: float) -> DataFrame:
@@ -73,26 +79,24 @@ def similar_lines(sets: DataFrame, threshold: float) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, text_hash, line_no) of every line with an earlier one at the threshold, by doc_id and line number."""
-    places = rarity(docs)
-    built = lines(docs).select("doc_id", "text_hash", "line_no", word_set(F.col("line"), places).alias("words")) \
-        .withColumn("n", F.size("words")).where(F.col("n") >= min_words)
-    prefix = (F.col("n") - F.ceil(F.lit(threshold) * F.col("n") - F.lit(1e-9)) + 1).cast("int")
+    all_lines = stage_table(lines(docs, min_words), "lines")
+    places = rarity(all_lines)
+    n = F.size("words")
+    prefix = (n - F.ceil(F.lit(threshold) * n - F.lit(1e-9)) + 1).cast("int")
     parity = F.aggregate("words", F.lit(0).cast("long"), lambda s, w: s.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
-    all_lines = stage_table(built.select(
-        "doc_id", "text_hash", "line_no", "n", F.xxhash64("words").alias("set_hash"), parity.alias("parity"),
-        F.slice("words", F.lit(1), prefix).alias("prefix")), "lines")
     at = F.struct("doc_id", "line_no")
-    sets = stage_table(all_lines.groupBy("set_hash").agg(
-        F.min(at).alias("first"), F.first("n").alias("n"), F.first("parity").alias("parity"), F.first("prefix").alias("prefix")), "sets")
+    sets = stage_table(all_lines.select(
+        "set_hash", at.alias("at"), n.alias("n"), parity.alias("parity"),
+        F.slice(rare_first(F.col("words"), places), F.lit(1), prefix).alias("prefix")).groupBy("set_hash").agg(
+        F.min("at").alias("first"), F.first("n").alias("n"), F.first("parity").alias("parity"), F.first("prefix").alias("prefix")), "sets")
 
     # Whole sets only of the lines in some pair, from their first places in the text.
     pairs = stage_table(similar_lines(sets, threshold), "pairs")
     paired = pairs.select(F.col("a").alias("set_hash")).union(pairs.select("b")).distinct()
-    wanted = sets.select("set_hash", "first").join(paired, "set_hash").select("first.*").withColumn("at", F.struct("doc_id", "line_no"))
-    found = probably_in(lines(docs).withColumn("at", at), "at", wanted.select("at"))
-    whole = found.select(word_set(F.col("line"), places).alias("words")).select(F.xxhash64("words").alias("set_hash"), "words") \
-        .join(paired, "set_hash").dropDuplicates(["set_hash"])
+    wanted = sets.select("set_hash", F.col("first").alias("at")).join(paired, "set_hash").select("at")
+    found = probably_in(all_lines.select(at.alias("at"), "set_hash", "words"), "at", wanted)
+    whole = found.select("set_hash", "words").join(paired, "set_hash").dropDuplicates(["set_hash"])
     side = lambda x: whole.join(sets.select("set_hash", "first"), "set_hash").select(
         F.col("set_hash").alias(x), F.col("words").alias(f"words_{x}"), F.col("first").alias(f"first_{x}"))
     shared = F.size(F.array_intersect("words_a", "words_b"))
