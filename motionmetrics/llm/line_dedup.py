@@ -20,6 +20,8 @@ MIN_WORDS = 5
 # Words are ordered by the frequency of their hash group: a table of fixed size for any corpus.
 FREQUENCY_GROUPS = 4096
 HASH_BITS = 48
+# Early lines under each word with which all others under it are compared first.
+LEADS = 4
 NOT_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -58,27 +60,68 @@ def rare_first(words: Column, places: Column) -> Column:
         w.bitwiseAND(F.lit((1 << HASH_BITS) - 1)))))
 
 
-def similar_lines(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) of different sets that pass the prefix, length and positional filters.
+def by_prefix(sets: DataFrame) -> DataFrame:
+    """One row per set and word of its prefix."""
+    return sets.select("set_hash", "first", "n", "parity", F.posexplode("prefix").alias("place", "word"))
 
-    ``sets`` has set_hash, n, parity and prefix. The parity of the words in 64
-    hash groups differs in at most as many places as the sets have words apart,
-    which turns away nearly all pairs that share a common word by chance.
+
+def may_match(threshold: float) -> Column:
+    """Whether b can be a later match of a, which shares a word with it, by order, sizes, place of the word and parity.
+
+    The parity of the words in 64 hash groups differs in at most as many places
+    as the sets have words apart, which turns away nearly all pairs that share
+    a common word by chance.
     """
-    first = sets.select("set_hash", "n", "parity", F.posexplode("prefix").alias("place", "word"))
-    a, b = first.alias("a"), first.alias("b")
     needed = F.lit(threshold / (1 + threshold)) * (F.col("a.n") + F.col("b.n")) - F.lit(1e-9)
     reachable = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-    close = ((F.col("a.set_hash") < F.col("b.set_hash"))
-             & (F.least("a.n", "b.n") >= F.lit(threshold) * F.greatest("a.n", "b.n") - F.lit(1e-9))
-             & (reachable >= needed)
-             & (F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= F.col("a.n") + F.col("b.n") - 2 * needed))
-    return a.join(b, (F.col("a.word") == F.col("b.word")) & close).select(
+    return ((F.col("a.first") < F.col("b.first"))
+            & (F.least("a.n", "b.n") >= F.lit(threshold) * F.greatest("a.n", "b.n") - F.lit(1e-9))
+            & (reachable >= needed)
+            & (F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= F.col("a.n") + F.col("b.n") - 2 * needed))
+
+
+def pairs_with_leads(sets: DataFrame, threshold: float) -> DataFrame:
+    """Candidate pairs (a, b) of each set b with a few early sets a under each of its prefix words.
+
+    The sets that share a word are dealt into LEADS parts by their hash, and
+    the earliest of each part leads. However many near copies a line has, each
+    of them meets at most that many leads per word.
+    """
+    rows = by_prefix(sets)
+    leads = rows.groupBy("word", F.pmod("set_hash", F.lit(LEADS)).alias("part")).agg(
+        F.min(F.struct("first", "set_hash", "n", "parity", "place")).alias("lead")).select("word", "lead.*")
+    return leads.alias("a").join(rows.alias("b"), (F.col("a.word") == F.col("b.word")) & may_match(threshold)).select(
         F.col("a.set_hash").alias("a"), F.col("b.set_hash").alias("b")).distinct()
 
 
+def pairs_with_all(sets: DataFrame, later: DataFrame, threshold: float) -> DataFrame:
+    """Candidate pairs (a, b) of each set b of ``later`` with every earlier one of ``sets``."""
+    return by_prefix(sets).alias("a").join(
+        by_prefix(later).alias("b"), (F.col("a.word") == F.col("b.word")) & may_match(threshold)).select(
+        F.col("a.set_hash").alias("a"), F.col("b.set_hash").alias("b")).distinct()
+
+
+def matched(candidates: DataFrame, sets: DataFrame, all_lines: DataFrame, threshold: float) -> DataFrame:
+    """set_hash of every b in ``candidates`` whose whole set reaches the threshold with that of an a."""
+    pairs = stage_table(candidates, "pairs")
+    paired = pairs.select(F.col("a").alias("set_hash")).union(pairs.select("b")).distinct()
+    # Whole sets only of the lines in some pair, from their first places in the text.
+    wanted = sets.select("set_hash", F.col("first").alias("at")).join(paired, "set_hash").select("at")
+    found = probably_in(all_lines.select(F.struct("doc_id", "line_no").alias("at"), "set_hash", "words"), "at", wanted)
+    whole = found.select("set_hash", "words").join(paired, "set_hash").dropDuplicates(["set_hash"])
+    side = lambda x: whole.select(F.col("set_hash").alias(x), F.col("words").alias(f"words_{x}"))
+    shared = F.size(F.array_intersect("words_a", "words_b"))
+    alike = shared >= F.lit(threshold) * (F.size("words_a") + F.size("words_b") - shared) - F.lit(1e-9)
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(alike).select(F.col("b").alias("set_hash")).distinct()
+
+
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, text_hash, line_no) of every line with an earlier one at the threshold, by doc_id and line number."""
+    """(doc_id, text_hash, line_no) of every line with an earlier one at the threshold, by doc_id and line number.
+
+    One earlier match settles a line. Most near copies of a common line match
+    the earliest of them, so each is compared with that one first, and only
+    lines still open are joined with all earlier ones.
+    """
     all_lines = stage_table(lines(docs, min_words), "lines")
     places = rarity(all_lines)
     n = F.size("words")
@@ -91,18 +134,9 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int
         F.slice(rare_first(F.col("words"), places), F.lit(1), prefix).alias("prefix")).groupBy("set_hash").agg(
         F.min("at").alias("first"), F.first("n").alias("n"), F.first("parity").alias("parity"), F.first("prefix").alias("prefix")), "sets")
 
-    # Whole sets only of the lines in some pair, from their first places in the text.
-    pairs = stage_table(similar_lines(sets, threshold), "pairs")
-    paired = pairs.select(F.col("a").alias("set_hash")).union(pairs.select("b")).distinct()
-    wanted = sets.select("set_hash", F.col("first").alias("at")).join(paired, "set_hash").select("at")
-    found = probably_in(all_lines.select(at.alias("at"), "set_hash", "words"), "at", wanted)
-    whole = found.select("set_hash", "words").join(paired, "set_hash").dropDuplicates(["set_hash"])
-    side = lambda x: whole.join(sets.select("set_hash", "first"), "set_hash").select(
-        F.col("set_hash").alias(x), F.col("words").alias(f"words_{x}"), F.col("first").alias(f"first_{x}"))
-    shared = F.size(F.array_intersect("words_a", "words_b"))
-    alike = shared >= F.lit(threshold) * (F.size("words_a") + F.size("words_b") - shared) - F.lit(1e-9)
-    later = pairs.join(side("a"), "a").join(side("b"), "b").where(alike).select(
-        F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("set_hash")).distinct()
+    settled = stage_table(matched(pairs_with_leads(sets, threshold), sets, all_lines, threshold), "settled")
+    still_open = sets.join(settled, "set_hash", "left_anti")
+    later = settled.union(matched(pairs_with_all(sets, still_open, threshold), sets, all_lines, threshold))
 
     judged = sets.select("set_hash", "first").join(later.withColumn("repeats", F.lit(True)), "set_hash", "left")
     return all_lines.select("set_hash", "doc_id", "text_hash", "line_no").join(judged, "set_hash").where(

@@ -109,3 +109,14 @@ def test_neighbours_reach_the_recall(vectors):
         hits += len(near & set([i for i in np.argsort(distance, kind="stable") if i != q][:10]))
     assert len(found) == 100 and hits / 1000 >= 0.9
     assert nearest_neighbours(table.limit(0), F.col("vec_id") >= 0).count() == 0
+
+
+def test_near_copies_match_a_line_that_is_not_the_earliest(spark):
+    original = [f"w{i}" for i in range(40)]
+    copy = lambda k: [f"a{k}", *original[1:39], f"b{k}"]  # shares 38 of 42 words with the original
+    apart = lambda k: [*original[: 3 + 2 * k], f"a{k}", f"b{k}", *original[5 + 2 * k :]]  # 36 of 44 with each other
+    assert len(set(copy(1)) & set(original)) == 38 and len(set(apart(1)) & set(apart(2))) == 36
+    rows = [apart(k) for k in range(5)] + [original] + [apart(k) for k in range(5, 17)] + [copy(k) for k in range(200)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)], "doc_id long, text string")
+    left = [r.doc_id for r in drop_repeated_lines(docs).where("text != ''").collect()]
+    assert sorted(left) == [0, 1, 2, 3, 4]
