@@ -119,6 +119,19 @@ def test_personal_data(docs, none):
     assert personal_data_report(none).count() == 0
 
 
+def test_personal_data_in_loose_forms(spark):
+    # Made-up people and numbers; the first texts hold strict forms, as most documents with personal data do.
+    usual = [f"call +1 (202) 555-01{i:02} or write to p{i}@mail.example.com about 192.0.2.{i} and 4111 1111 1111 1111" for i in range(60)]
+    loose = {"call 337-555-7349 now": "call [phone] now", "jane (at) host (dot) org. Then we left": "[email]. Then we left",
+             "paid with 4012.8888.8888.1881 today": "paid with [card] today",
+             "so +1 (578) 555-6437 4111111111111111 it is": "so [phone] [card] it is",
+             "on 2024-03-15 10:30, 12 apples @ 3.50": "on 2024-03-15 10:30, 12 apples @ 3.50", "4012.8888.8888.1882": "4012.8888.8888.1882"}
+    for texts in ([*usual, *loose], list(loose)):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        clean = {r.text: r.clean for r in docs.select("text", redacted(F.col("text"), *fit_judge(docs)).alias("clean")).collect()}
+        assert {t: clean[t] for t in loose} == loose
+
+
 def test_boosted_trees_learn_an_interaction():
     rng = np.random.default_rng(1)
     x = rng.random((4000, 4))
