@@ -15,8 +15,8 @@ from ..sources.tables import read_table, stage_table
 from .membership import probably_in
 
 THRESHOLD = 0.9
-# Lines with fewer distinct words (headings, single words) are never removed.
-MIN_WORDS = 5
+# Lines with fewer distinct words (blank ones, rules of dashes) are never removed.
+MIN_WORDS = 1
 # Words are ordered by the frequency of their hash group: a table of fixed size for any corpus.
 FREQUENCY_GROUPS = 4096
 HASH_BITS = 48
@@ -115,30 +115,38 @@ def matched(candidates: DataFrame, sets: DataFrame, all_lines: DataFrame, thresh
     return pairs.join(side("a"), "a").join(side("b"), "b").where(alike).select(F.col("b").alias("set_hash")).distinct()
 
 
+def can_differ(n: Column, threshold: float) -> Column:
+    """Whether a set of n words can reach the threshold with a set other than itself; one with a word more comes closest."""
+    return n >= F.lit(threshold) * (n + 1) - F.lit(1e-9)
+
+
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, text_hash, line_no) of every line with an earlier one at the threshold, by doc_id and line number.
 
-    One earlier match settles a line. Most near copies of a common line match
+    Short lines match equal sets only, so they need no join. For the others one
+    earlier match settles a line. Most near copies of a common line match
     the earliest of them, so each is compared with that one first, and only
     lines still open are joined with all earlier ones.
     """
     all_lines = stage_table(lines(docs, min_words), "lines")
-    places = rarity(all_lines)
     n = F.size("words")
+    longer = all_lines.where(can_differ(n, threshold))
+    places = rarity(longer)
     prefix = (n - F.ceil(F.lit(threshold) * n - F.lit(1e-9)) + 1).cast("int")
     parity = F.aggregate("words", F.lit(0).cast("long"), lambda s, w: s.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
     at = F.struct("doc_id", "line_no")
-    sets = stage_table(all_lines.select(
+    sets = stage_table(longer.select(
         "set_hash", at.alias("at"), n.alias("n"), parity.alias("parity"),
         F.slice(rare_first(F.col("words"), places), F.lit(1), prefix).alias("prefix")).groupBy("set_hash").agg(
         F.min("at").alias("first"), F.first("n").alias("n"), F.first("parity").alias("parity"), F.first("prefix").alias("prefix")), "sets")
 
-    settled = stage_table(matched(pairs_with_leads(sets, threshold), sets, all_lines, threshold), "settled")
+    settled = stage_table(matched(pairs_with_leads(sets, threshold), sets, longer, threshold), "settled")
     still_open = sets.join(settled, "set_hash", "left_anti")
-    later = settled.union(matched(pairs_with_all(sets, still_open, threshold), sets, all_lines, threshold))
+    later = settled.union(matched(pairs_with_all(sets, still_open, threshold), sets, longer, threshold))
 
-    judged = sets.select("set_hash", "first").join(later.withColumn("repeats", F.lit(True)), "set_hash", "left")
+    firsts = all_lines.groupBy("set_hash").agg(F.min(at).alias("first"), F.count("*").alias("copies"))
+    judged = firsts.join(later.withColumn("repeats", F.lit(True)), "set_hash", "left").where(F.col("repeats") | (F.col("copies") > 1))
     return all_lines.select("set_hash", "doc_id", "text_hash", "line_no").join(judged, "set_hash").where(
         F.col("repeats") | (F.struct("doc_id", "line_no") != F.col("first"))).select("doc_id", "text_hash", "line_no")
 

@@ -52,7 +52,8 @@ def test_components_of_a_long_path_and_a_hub(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)}
 
 
-def test_repeated_lines_go_and_first_ones_stay(spark):
+@pytest.mark.parametrize("least", [1, 5])
+def test_repeated_lines_go_and_first_ones_stay(spark, least):
     rng = np.random.default_rng(4)
     lines = [[f"w{i}" for i in rng.integers(0, 200, rng.integers(3, 45))] for _ in range(60)]
     rows = []
@@ -61,20 +62,26 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
         rows.append((i, "\n".join(map(" ".join, own))))
     rows += [(90, None), (91, ""), (None, "only here with no number at all")]
     docs = spark.createDataFrame([(*r, 5) for r in rows], "doc_id long, text string, n_removed int")
-    found = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    found = {r.doc_id: r.text for r in drop_repeated_lines(docs, min_words=least).collect()}
     seen: list[set] = []
     for i, text in sorted(rows, key=lambda r: (r[0] is not None, r[0])):
         kept = []
         for line in (text or "").split("\n"):
             own = set(re.findall("[a-z0-9]+", line))
-            if len(own) < 5 or not any(len(own & s) >= 0.9 * len(own | s) for s in seen):
+            if len(own) < least or not any(len(own & s) >= 0.9 * len(own | s) for s in seen):
                 kept.append(line)
-            if len(own) >= 5:
+            if len(own) >= least:
                 seen.append(own)
         assert found[i] == (None if text is None else "\n".join(kept))
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_that_repeat_go(spark):
+    rows = [(1, "All rights reserved.\n\n---\nNext"), (2, "\nall rights reserved\n---\n一行没有空格的文字"), (3, "All rights\n一行没有空格的文字\nnext")]
+    found = {r.doc_id: (r.text, r.n_removed) for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("\n---\n一行没有空格的文字", 1), 3: ("All rights", 2)}
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(6)
