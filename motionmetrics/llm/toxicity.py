@@ -19,7 +19,7 @@ from ..sources.tables import read_table
 from .hashing import BASE, mix, word_spans, _tables
 
 # Labelled documents that the chain is fitted on, at most; all documents are scored.
-SAMPLE = 5000
+SAMPLE = 12_000
 FEATURES = 1 << 17
 # Bytes of a word's beginnings that are features besides the whole word.
 BEGINNINGS = (5, 7)
@@ -63,7 +63,7 @@ class Rows:
                    np.concatenate([v for _, v in rows] or [empty]), np.cumsum(sizes) - sizes)
 
     def owner(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.starts)), np.diff(np.append(self.starts, len(self.numbers))))
+        return np.repeat(np.arange(len(self.starts), dtype=np.int32), np.diff(np.append(self.starts, len(self.numbers))))
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.owner(), weights[self.numbers] * self.values, len(self.starts))
@@ -170,6 +170,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], sa
     f = table["f"].combine_chunks()
     rows = Rows.of([(np.frombuffer(a.as_py(), np.int32), np.frombuffer(b.as_py(), np.float32)) for a, b in zip(f.field("numbers"), f.field("values"))])
     known = np.column_stack([table[c].to_numpy().astype(float) for c in categories])
+    del table, f  # fitting needs the memory
     return fit_chain(rows, known)
 
 

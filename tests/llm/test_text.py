@@ -160,5 +160,16 @@ def test_toxicity_on_held_out_documents(spark):
     assert not any(r.toxic for r in judge_toxicity(docs, labels.limit(0)).collect())
 
 
+def test_rare_toxic_words_are_learned_from_many_documents(spark):
+    rng = np.random.default_rng(3)
+    plain = rng.integers(0, 300, (10_200, 12))
+    # Each of 200 made-up insults is in six labelled documents and a new one.
+    insult = lambda i: f" {i % 200:03}snarkle" if i < 1200 or i >= 10_000 else ""
+    rows = [(i, " ".join(f"w{k}" for k in words) + insult(i)) for i, words in enumerate(plain.tolist())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i < 1200)) for i in range(10_000)], "doc_id long, quality int, toxic int")
+    assert judge_toxicity(docs, labels).where("doc_id >= 10000 and toxic").count() >= 190
+
+
 def test_tokenizer_folder_comes_from_the_environment():
     assert tokenizer_file("a") == os.path.join(os.environ["TOKENIZER_DIR"], "a") and tokenizer_file("a", "/b") == "/b/a"
