@@ -24,7 +24,7 @@ from ..sources.tables import read_table, stage_table
 from .text_stream import END, streams, words
 
 # Symbols in the longest context.
-DEPTH = 6
+DEPTH = 5
 BITS = 6
 SYMBOLS = 1 << BITS
 # Contexts that stand before a smaller share of all symbols are no candidates, so there are at most 1 / MIN_SHARE of a length.
@@ -32,7 +32,7 @@ MIN_SHARE = 5e-6
 # Words with this share of all tokens are looked up in each task, at most 1 / COMMON of them; the rest are joined.
 COMMON = 2e-7
 # Numbers that a counting task gathers before it passes their counts on.
-GATHERED = 8 << 20
+GATHERED = 4 << 20
 
 WORD, BYTE, GRAM = 0, 1, 2
 END_WORD = 0  # hash of the empty word, which stands for a text's end

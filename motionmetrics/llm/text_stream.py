@@ -12,7 +12,7 @@ from .hashing import _tables, mix
 # Ends every text. No UTF-8 text holds this byte.
 END = 0xFF
 # Bytes handled at a time, about.
-BLOCK = 4 << 20
+BLOCK = 2 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32

@@ -75,7 +75,7 @@ def test_each_state_is_a_distribution(spark, texts):
     # The walk finds the longest context that is there, and none reaches back beyond a text's beginning.
     data = np.frombuffer(bytes([END] * DEPTH) + b"thonthon" + bytes([END]) + b"thon", np.uint8)
     states = tree.states(SYMBOL[data])
-    assert states[0] == states[9] and (states[:5] == states[9:]).all()
+    assert states[0] == states[9] and (states[:4] == states[9:]).all()
 
 
 def test_no_texts_to_learn_from(spark):
