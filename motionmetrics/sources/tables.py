@@ -1,14 +1,16 @@
 """Reading input tables and writing layer tables.
 
-Layer tables live in a *lake* folder.  Every write is recorded in a small
-write log (table, version, rows, write time) that the table audit reads;
-Parquet has no transaction log of its own.
+Layer tables live in a *lake*, a schema of Spark's catalog.  Every write is
+recorded in a small write log (table, version, rows, write time) that the
+table audit reads.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import json
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,8 @@ WRITE_LOG = T.StructType(
 
 # Largest number of rows in one written file.
 MAX_RECORDS_PER_FILE = 5_000_000
+# Appends that a table takes before they are stored as one.
+MAX_PARTS = 50
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -38,74 +42,69 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
 
 
 class Lake:
-    """Layer tables (bronze, silver, gold) under one root folder.
-
-    Each write has a folder of its own. It becomes part of the table when the
-    next manifest, the list of the table's folders, is there. A write that
-    stops half-way therefore changes nothing, and results returned earlier
-    keep reading the folders they were planned on after an overwrite.
+    """Layer tables (bronze, silver, gold) of one root folder, as tables of a schema in Spark's catalog.
+
+    Each write is saved as a table under a new name. When it is complete, the
+    view that bears the layer table's name is pointed at it. A write that stops
+    half-way therefore changes nothing, and results returned earlier keep
+    reading the tables they were planned on. One writer at a time may change a
+    table. To keep the tables for later sessions, use a lasting catalog, such as
+    a Hive metastore.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.fmt = fmt
+        self.schema = "lake_" + hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:12]
 
     @classmethod
-    def for_source(cls, spark: SparkSession, data_dir: str, fmt: str = "parquet") -> "Lake":
-        return cls(spark, lake_root(spark, data_dir), fmt)
+    def for_source(cls, spark: SparkSession, data_dir: str) -> "Lake":
+        return cls(spark, lake_root(spark, data_dir))
 
     def path(self, table: str) -> str:
+        """Folder for files that belong to the lake but aren't tables, such as exports."""
         return f"{self.root}/{table}"
 
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-    def _manifest(self, table: str) -> tuple[int, dict]:
-        """Number and content of the table's latest manifest; (0, {}) before the first write."""
-        fs, folder = self._fs(self.path(table) + "/_manifests")
-        if not fs.exists(folder):
-            return 0, {}
-        numbers = [int(n) for f in fs.listStatus(folder) if (n := f.getPath().getName()).isdigit()]
-        if not numbers:
-            return 0, {}
-        fs, file = self._fs(f"{self.path(table)}/_manifests/{max(numbers)}")
-        stream = fs.open(file)
-        try:
-            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return max(numbers), json.loads(text)
-
-    def _commit(self, table: str, number: int, content: dict) -> None:
-        """Make ``content`` the manifest after ``number``; fails if another writer was faster."""
-        name = f"{self.path(table)}/_manifests/{number + 1}"
-        fs, draft = self._fs(f"{self.path(table)}/_manifests/draft-{uuid.uuid4().hex}")
-        out = fs.create(draft, False)
-        out.write(bytearray(json.dumps(content).encode("utf-8")))
-        out.close()
-        if not fs.rename(draft, self._fs(name)[1]):
-            raise RuntimeError(f"{table} was written by someone else at the same time")
+    def _name(self, table: str) -> str:
+        return f"{self.schema}.{re.sub('[^a-z0-9]+', '_', table.lower())}"
 
     def exists(self, table: str) -> bool:
-        return self._manifest(table)[0] > 0
-
-    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        _, manifest = self._manifest(table)
-        if not manifest:
-            raise FileNotFoundError(self.path(table))
-        schema = schema or T.StructType.fromJson(manifest["schema"])
-        paths = [f"{self.path(table)}/_write={part}" for part in manifest["parts"]]
-        # A folder's own name is a partition value too, so that all parts have one layout.
-        return self.spark.read.format(self.fmt).schema(schema).option("basePath", self.path(table)).load(paths) \
-            .select(*schema.fieldNames())
+        return self.spark.catalog.tableExists(self._name(table))
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.table(self._name(table))
+
+    def _parts(self, table: str) -> list[dict]:
+        """The saved tables that the view adds up: {"name", "replaces": where the groups it replaces are listed}."""
+        if not self.exists(table):
+            return []
+        return json.loads(self.spark.sql(f"SHOW TBLPROPERTIES {self._name(table)} ('parts')").first()["value"])
+
+    def _save(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> str:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.schema} LOCATION '{self.root}'")
+        name = f"{self._name(table)}_{uuid.uuid4().hex}"
+        writer = df.write.format("parquet").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(name)
+        return name
+
+    def _point(self, table: str, parts: list[dict], columns: list[str]) -> None:
+        """Let the view show all rows of ``parts`` but those that a later part replaces."""
+        listed = ", ".join(f"`{c}`" for c in columns)
+        selects = []
+        for i, part in enumerate(parts):
+            joins = "".join(f" LEFT ANTI JOIN {later['replaces']} USING (`{later['by']}`)" for later in parts[i + 1 :] if later.get("replaces"))
+            selects.append(f"SELECT {listed} FROM {part['name']}{joins}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._name(table)} TBLPROPERTIES ('parts' = '{json.dumps(parts)}') AS "
+                       + " UNION ALL ".join(selects))
 
     def write(self, df: DataFrame, table: str, *, mode: str = "overwrite",
               partition_by: list[str] | tuple[str, ...] = (),
-              cluster_by: list[str] | tuple[str, ...] = ()) -> DataFrame:
-        """Write ``df`` (overwrite or append), log the write and return the stored table.
+              cluster_by: list[str] | tuple[str, ...] = (), groups: DataFrame | None = None) -> DataFrame:
+        """Write ``df``, log the write and return the stored table.
+
+        Mode "overwrite" replaces the table, "append" adds rows, and "replace"
+        puts the new rows in place of all rows of some groups and keeps the
+        others. The only column of ``groups`` lists these, such as game ids.
 
         A partitioned write is first range-partitioned by the partition columns
         and ``cluster_by``: every task then writes few partition folders, a
@@ -113,21 +112,25 @@ class Lake:
         one, and files carry narrow min/max statistics for the clustered
         columns.  Files are capped at ``MAX_RECORDS_PER_FILE`` rows.
         """
-        number, manifest = self._manifest(table)
-        schema = df.schema
+        columns = df.columns
         if partition_by:
             df = df.repartitionByRange(*partition_by, *cluster_by)
-        writer = df.write.mode("error").format(self.fmt).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        part = uuid.uuid4().hex
-        writer.save(f"{self.path(table)}/_write={part}")
-        parts = [*manifest.get("parts", []), part] if mode == "append" else [part]
-        self._commit(table, number, {"schema": schema.jsonValue(), "parts": parts})
+        part = {"name": self._save(df, table, tuple(partition_by))}
+        parts = [] if mode == "overwrite" else self._parts(table)
+        if mode == "replace" and parts:
+            part |= {"replaces": self._save(groups.distinct(), table + "_replaced"), "by": groups.columns[0]}
+        if len(parts) >= MAX_PARTS:  # many small additions become one table before the next
+            parts = [{"name": self._save(self.read(table), table, tuple(partition_by))}]
+        self._point(table, [*parts, part], columns)
         stored = self.read(table)
         self._log(table, mode, stored.count())
         return stored
 
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
     def _log(self, table: str, mode: str, rows: int) -> None:
         log_path = self.path("_write_log")
         version = 0

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from motionmetrics.operators.ranking import global_row_number
 from motionmetrics.plans.ingest_jobs import BRONZE_FRAMES, stage_landed_games
+from motionmetrics.sources import tables
 from motionmetrics.sources.files import read_exports
 from motionmetrics.sources.tables import Lake, export_csv, read_csv_export
 
@@ -79,11 +80,34 @@ def test_only_whole_games_with_sound_lines_are_staged(spark, tmp_path):
     assert set(errors) == {"502", "503", "504"} and errors["504"].endswith("x" * 300)
 
 
-def test_an_interrupted_append_is_staged_again_whole(spark, tmp_path):
+def test_an_interrupted_append_is_staged_again_whole(spark, tmp_path, monkeypatch):
     landed(spark, str(tmp_path), {"501.jsonl.bz2": [line(f) for f in range(20)]})
     lake = Lake(spark, str(tmp_path / "lake"))
-    # What a stopped append leaves behind: a folder with some rows that no manifest names.
-    half = spark.createDataFrame([("501", 1)], "game_id string, frame_id long")
-    half.write.partitionBy("game_id").parquet(lake.path(BRONZE_FRAMES) + "/_write=stopped")
+    point = Lake._point
+
+    def stopped(self, table, *rest):
+        if table == BRONZE_FRAMES:
+            raise RuntimeError("stopped")
+        point(self, table, *rest)
+
+    monkeypatch.setattr(Lake, "_point", stopped)
+    with pytest.raises(RuntimeError, match="stopped"):
+        stage_landed_games(spark, str(tmp_path), lake)
+    monkeypatch.undo()
     assert stage_landed_games(spark, str(tmp_path), lake).count() == 20
     assert stage_landed_games(spark, str(tmp_path), lake).count() == 20
+
+
+def test_groups_are_replaced_whole(spark, tmp_path, monkeypatch):
+    lake = Lake(spark, str(tmp_path))
+    rows = lambda *r: spark.createDataFrame(r, "game_id string, v int")
+    put = lambda *r: sorted(map(tuple, lake.write(
+        rows(*r), "t", mode="replace", groups=rows(*r, ("gone", 0)).select("game_id"), partition_by=("game_id",)).collect()))
+    assert put(("a", 1), ("a", 2), ("b", 3)) == [("a", 1), ("a", 2), ("b", 3)]
+    lake.write(rows(("gone", 4)), "t", mode="append", partition_by=("game_id",))
+    before = lake.read("t")
+    assert put(("a", 9), ("c", 5)) == [("a", 9), ("b", 3), ("c", 5)]
+    assert put(("a", 7)) == [("a", 7), ("b", 3), ("c", 5)]
+    monkeypatch.setattr(tables, "MAX_PARTS", 4)
+    assert put(("b", 8), ("b", 8)) == [("a", 7), ("b", 8), ("b", 8), ("c", 5)] and len(lake._parts("t")) == 2
+    assert before.count() == 4
