@@ -13,12 +13,14 @@ from tokenizers import Tokenizer, models
 from motionmetrics.llm.boosting import BoostedTrees, precise_threshold
 from motionmetrics.llm.licenses import PHRASES, license_scan
 from motionmetrics.llm.packing import pack_documents, packing_plan
-from motionmetrics.llm.personal_data import KINDS, STRICT, fit_judge, passes, personal_data_report, redacted
+from motionmetrics.llm.personal_data import KINDS, fit_judge, personal_data_report, redacted
 from motionmetrics.llm.sentence_pieces import decode_pieces, encode_pieces
 from motionmetrics.llm.settings import tokenizer_file
 from motionmetrics.llm.token_counts import UnigramCounter, token_counts, zipf_scores
 from motionmetrics.llm.toxicity import judge_toxicity
 
+from .test_personal_spans import expected_spans
+
 TEXTS = [None, "", " ", "  two  gaps ", "▁mark▁", "a\n\n b\tc", "\x00 nul", "日本語 と emoji 🙂‍🔥", "<s> <0x41> <|endoftext|> x",
          "MIT License, mit license.\nThe General\nPublic License v3", "Licensed under the Apache License, Version 2.0.",
          "call +1 (337) 555-7349 or me@mail.example.com, 10.0.0.300, 10.0.0.3, 4111 1111 1111 1111", "long" * 20_000,
@@ -111,7 +113,7 @@ def test_licenses(docs, none):
 
 def test_personal_data(docs, none):
     found = {r.doc_id: r for r in personal_data_report(docs).collect()}
-    strict = [f"{k}:{m.start()}:{m.end()}" for k in KINDS for m in STRICT[k].finditer(TEXTS[11]) if passes(k, m[0])]
+    strict = [f"{k}:{start}:{end}" for k, start, end in expected_spans(TEXTS[11])]
     assert set(strict) <= set(found[11].spans.split(","))
     assert [found[11][f"n_{k}"] for k in KINDS] == [1, 1, 1, 1] and found[0].spans == found[12].spans == ""
     clean = docs.where("doc_id = 11").select(redacted(F.col("text"), *fit_judge(docs))).first()[0]
