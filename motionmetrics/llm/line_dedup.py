@@ -19,14 +19,16 @@ THRESHOLD = 0.9
 MIN_WORDS = 1
 # Words are ordered by the frequency of their hash group: a table of fixed size for any corpus.
 FREQUENCY_GROUPS = 4096
-HASH_BITS = 48
+GROUP_SHIFT = 20
 # Early lines under each word with which all others under it are compared first.
 LEADS = 4
+# A line with this share of all lines is looked up by a broadcast, as its copies would all meet in one task. There are at most 1 / COMMON of them.
+COMMON = 1e-4
 NOT_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def _group(word: Column) -> Column:
-    return F.pmod(F.shiftright(word, HASH_BITS), F.lit(FREQUENCY_GROUPS)).cast("int")
+    return F.shiftright(word, GROUP_SHIFT).bitwiseAND(F.lit(FREQUENCY_GROUPS - 1))
 
 
 def word_set(line: Column) -> Column:
@@ -35,14 +37,24 @@ def word_set(line: Column) -> Column:
     return F.sort_array(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))))
 
 
-def lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Every line of enough words as its set, with its document's id, a hash of the document's text, and its number."""
+def short_hashes(words: Column) -> Column:
+    """Half of each word's hash, enough to find candidates: equal words stay equal, and pairs are verified on whole hashes."""
+    return F.transform(words, lambda w: F.shiftright(w, 32).cast("int"))
+
+
+def split_lines(docs: DataFrame) -> DataFrame:
+    """Every line with its document's id, a hash of the document's text, and its number."""
     # The text is hashed before it is split, so once and not for every line.
     hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    split = hashed.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return hashed.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+
+
+def lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Every line of enough words: where it is, its number of distinct words, their short hashes, and a hash of the whole set."""
     # A filter on a plain column would move below it and build every set a second time; it can't pass explode.
-    built = split.select("doc_id", "text_hash", "line_no", F.explode(F.array(word_set(F.col("line")))).alias("words"))
-    return built.where(F.size("words") >= min_words).withColumn("set_hash", F.xxhash64("words"))
+    built = split_lines(docs).select("doc_id", "text_hash", "line_no", F.explode(F.array(word_set(F.col("line")))).alias("words"))
+    return built.where(F.size("words") >= min_words).select(
+        "doc_id", "text_hash", "line_no", F.size("words").alias("n"), short_hashes(F.col("words")).alias("words"), F.xxhash64("words").alias("set_hash"))
 
 
 def rarity(sets: DataFrame) -> Column:
@@ -54,10 +66,10 @@ def rarity(sets: DataFrame) -> Column:
 
 
 def rare_first(words: Column, places: Column) -> Column:
-    """A set's words from rare to common, each as its rarity and the end of its hash in one number."""
+    """A set's words from rare to common, each as its rarity and its short hash in one number."""
     place = lambda w: F.coalesce(F.get(places, _group(w)), F.lit(0).cast("long"))
-    return F.sort_array(F.transform(words, lambda w: F.shiftleft(place(w), HASH_BITS).bitwiseOR(
-        w.bitwiseAND(F.lit((1 << HASH_BITS) - 1)))))
+    return F.sort_array(F.transform(words, lambda w: F.shiftleft(place(w), 32).bitwiseOR(
+        w.cast("long").bitwiseAND(F.lit((1 << 32) - 1)))))
 
 
 def by_prefix(sets: DataFrame) -> DataFrame:
@@ -101,14 +113,15 @@ def pairs_with_all(sets: DataFrame, later: DataFrame, threshold: float) -> DataF
         F.col("a.set_hash").alias("a"), F.col("b.set_hash").alias("b")).distinct()
 
 
-def matched(candidates: DataFrame, sets: DataFrame, all_lines: DataFrame, threshold: float) -> DataFrame:
+def matched(candidates: DataFrame, sets: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """set_hash of every b in ``candidates`` whose whole set reaches the threshold with that of an a."""
     pairs = stage_table(candidates, "pairs")
     paired = pairs.select(F.col("a").alias("set_hash")).union(pairs.select("b")).distinct()
     # Whole sets only of the lines in some pair, from their first places in the text.
     wanted = sets.select("set_hash", F.col("first").alias("at")).join(paired, "set_hash").select("at")
-    found = probably_in(all_lines.select(F.struct("doc_id", "line_no").alias("at"), "set_hash", "words"), "at", wanted)
-    whole = found.select("set_hash", "words").join(paired, "set_hash").dropDuplicates(["set_hash"])
+    found = probably_in(split_lines(docs).select(F.struct("doc_id", "line_no").alias("at"), "line"), "at", wanted)
+    whole = found.select(F.explode(F.array(word_set(F.col("line")))).alias("words")).withColumn("set_hash", F.xxhash64("words"))
+    whole = stage_table(whole.join(paired, "set_hash").dropDuplicates(["set_hash"]), "paired_sets")
     side = lambda x: whole.select(F.col("set_hash").alias(x), F.col("words").alias(f"words_{x}"))
     shared = F.size(F.array_intersect("words_a", "words_b"))
     alike = shared >= F.lit(threshold) * (F.size("words_a") + F.size("words_b") - shared) - F.lit(1e-9)
@@ -129,26 +142,29 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int
     lines still open are joined with all earlier ones.
     """
     all_lines = stage_table(lines(docs, min_words), "lines")
-    n = F.size("words")
+    n = F.col("n")
     longer = all_lines.where(can_differ(n, threshold))
     places = rarity(longer)
     prefix = (n - F.ceil(F.lit(threshold) * n - F.lit(1e-9)) + 1).cast("int")
     parity = F.aggregate("words", F.lit(0).cast("long"), lambda s, w: s.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
+        F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)))))
     at = F.struct("doc_id", "line_no")
     sets = stage_table(longer.select(
         "set_hash", at.alias("at"), n.alias("n"), parity.alias("parity"),
         F.slice(rare_first(F.col("words"), places), F.lit(1), prefix).alias("prefix")).groupBy("set_hash").agg(
         F.min("at").alias("first"), F.first("n").alias("n"), F.first("parity").alias("parity"), F.first("prefix").alias("prefix")), "sets")
 
-    settled = stage_table(matched(pairs_with_leads(sets, threshold), sets, longer, threshold), "settled")
+    settled = stage_table(matched(pairs_with_leads(sets, threshold), sets, docs, threshold), "settled")
     still_open = sets.join(settled, "set_hash", "left_anti")
-    later = settled.union(matched(pairs_with_all(sets, still_open, threshold), sets, longer, threshold))
+    later = settled.union(matched(pairs_with_all(sets, still_open, threshold), sets, docs, threshold))
 
     firsts = all_lines.groupBy("set_hash").agg(F.min(at).alias("first"), F.count("*").alias("copies"))
     judged = firsts.join(later.withColumn("repeats", F.lit(True)), "set_hash", "left").where(F.col("repeats") | (F.col("copies") > 1))
-    return all_lines.select("set_hash", "doc_id", "text_hash", "line_no").join(judged, "set_hash").where(
-        F.col("repeats") | (F.struct("doc_id", "line_no") != F.col("first"))).select("doc_id", "text_hash", "line_no")
+    judged = stage_table(judged, "judged")
+    common = F.col("copies") >= COMMON * all_lines.count()
+    places = all_lines.select("set_hash", "doc_id", "text_hash", "line_no")
+    found = places.join(F.broadcast(judged.where(common)), "set_hash").union(places.join(judged.where(~common), "set_hash"))
+    return found.where(F.col("repeats") | (F.struct("doc_id", "line_no") != F.col("first"))).select("doc_id", "text_hash", "line_no")
 
 
 def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int = MIN_WORDS) -> DataFrame:
@@ -159,13 +175,16 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words
     and rows that repeat a whole row are treated alike. Other columns are kept;
     one named n_removed is replaced.
     """
-    removed = repeated_lines(docs, threshold, min_words).groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("_gone"))
-    removed = removed.select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), "_gone")
-    joined = docs.join(removed, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    rest = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i))
-    return joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))) \
-        .withColumn("n_removed", F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).cast("long")) \
-        .drop("_doc", "_hash", "_gone")
+    removed = repeated_lines(docs, threshold, min_words).groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("gone"))
+    kept = [c for c in docs.columns if c.lower() not in ("text", "n_removed")]
+    # The table's own columns stay in a struct, so that no name of theirs can clash.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("doc"), F.xxhash64("text").alias("hash"))
+    removed = removed.select(F.col("doc_id").alias("in_doc"), F.col("text_hash").alias("of_text"), "gone")
+    joined = rows.join(removed, F.col("doc").eqNullSafe(F.col("in_doc")) & (F.col("hash") == F.col("of_text")), "left")
+    rest = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("gone", i))
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(rest, "\n")).alias("text")
+    return joined.select(*[text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c in ("text", *kept)],
+                         F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_removed"))
 
 
 def line_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,11 @@ def test_repeated_lines_go_and_first_ones_stay(spark, least):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_other_columns_stay_whatever_their_names(spark):
+    docs = spark.createDataFrame([(1, "a b\na b", 7, 8, 9, "x")], "doc_id long, text string, gone int, row int, text_hash int, n_removed string")
+    assert tuple(drop_repeated_lines(docs).first()) == (1, "a b", 7, 8, 9, 1)
+
+
 def test_short_lines_that_repeat_go(spark):
     rows = [(1, "All rights reserved.\n\n---\nNext"), (2, "\nall rights reserved\n---\n一行没有空格的文字"), (3, "All rights\n一行没有空格的文字\nnext")]
     found = {r.doc_id: (r.text, r.n_removed) for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
