@@ -102,6 +102,7 @@ def pairs_with_leads(sets: DataFrame, threshold: float) -> DataFrame:
     rows = by_prefix(sets)
     leads = rows.groupBy("word", F.pmod("set_hash", F.lit(LEADS)).alias("part")).agg(
         F.min(F.struct("first", "set_hash", "n", "parity", "place")).alias("lead")).select("word", "lead.*")
+    leads = leads.hint("shuffle_hash")  # a few per word, so they fit in memory and the many rows needn't be sorted
     return leads.alias("a").join(rows.alias("b"), (F.col("a.word") == F.col("b.word")) & may_match(threshold)).select(
         F.col("a.set_hash").alias("a"), F.col("b.set_hash").alias("b")).distinct()
 
@@ -167,13 +168,15 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int
     return found.where(F.col("repeats") | (F.struct("doc_id", "line_no") != F.col("first"))).select("doc_id", "text_hash", "line_no")
 
 
-def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int = MIN_WORDS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int = MIN_WORDS,
+                        least_left: float = 0.0) -> DataFrame:
     """``docs`` without the lines that repeat an earlier line of any document, and the number removed as n_removed.
 
     Lines are compared as sets of words in lower case. The order is by doc_id
     (nulls first), then by line. Null texts stay null, a text may become empty,
     and rows that repeat a whole row are treated alike. Other columns are kept;
-    one named n_removed is replaced.
+    one named n_removed is replaced. A document that lost lines and keeps a
+    smaller share of its characters than ``least_left`` is left out.
     """
     removed = repeated_lines(docs, threshold, min_words).groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("gone"))
     kept = [c for c in docs.columns if c.lower() not in ("text", "n_removed")]
@@ -183,6 +186,9 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words
     joined = rows.join(removed, F.col("doc").eqNullSafe(F.col("in_doc")) & (F.col("hash") == F.col("of_text")), "left")
     rest = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("gone", i))
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(rest, "\n")).alias("text")
+    left = F.length(F.array_join(rest, "\n")) >= F.lit(least_left) * F.length("row.text")
+    if least_left:
+        joined = joined.where(F.col("gone").isNull() | left)
     return joined.select(*[text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c in ("text", *kept)],
                          F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_removed"))
 

@@ -18,6 +18,8 @@ copies in one task or emits its pairs one by one:
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -36,6 +38,8 @@ RECALL = 0.9995
 MAX_VALUES = 64
 # n-grams that one side of a comparison holds, about; a single text may have more.
 BLOCK_GRAMS = 1 << 18
+# Texts that go to Python at a time. Their n-grams take more room than the texts, both in Python and in Spark.
+BATCH_ROWS = 1000
 
 
 def choose_bands(threshold: float, recall: float, max_values: int = MAX_VALUES) -> tuple[int, int]:
@@ -54,6 +58,18 @@ def choose_bands(threshold: float, recall: float, max_values: int = MAX_VALUES)
     return found
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = BATCH_ROWS) -> Iterator[None]:
+    """Let Spark hand over fewer rows at a time than usual while a result is stored."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def word_ngrams(text: str, words: int) -> np.ndarray:
     """Sorted distinct hashes of the n-grams of a text's lower-cased words.
 
@@ -229,13 +245,15 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, words:
     """
     docs = docs.select("doc_id", "text")
     bands, rows = choose_bands(threshold, recall)
-    signed = stage_table(docs.select("doc_id", signatures(F.col("text"), words, bands, rows).alias("s")).select("doc_id", "s.*"),
-                         "signatures")
+    with small_batches(docs.sparkSession):
+        signed = stage_table(docs.select("doc_id", signatures(F.col("text"), words, bands, rows).alias("s")).select("doc_id", "s.*"),
+                             "signatures")
     variants = stage_table(
         signed.where("variant is not null").groupBy("variant").agg(
             F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("size").alias("size"),
             F.first("bands").alias("bands")), "variants")
-    links = stage_table(variant_links(docs, variants, threshold, words, bands), "links")
+    with small_batches(docs.sparkSession):
+        links = stage_table(variant_links(docs, variants, threshold, words, bands), "links")
     roots = connected_components(links.select("a", "b"))
     degrees = links.groupBy(F.col("a").alias("variant")).agg(F.sum("links").alias("links"))
 
