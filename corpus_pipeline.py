@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionmetrics.llm.line_dedup import drop_repeated_lines
+from motionmetrics.llm.membership import without
 from motionmetrics.llm.near_duplicates import near_duplicate_classes
 from motionmetrics.llm.packing import pack_documents
 from motionmetrics.llm.personal_data import fit_judge, redacted
@@ -19,21 +20,33 @@ from motionmetrics.llm.toxicity import judge_toxicity
 from motionmetrics.sources.tables import read_table, stage_table
 
 
+# A document of which repeated lines leave less than this share is a copy itself: what is left of it would no longer
+# resemble the document it repeats.
+LEAST_LEFT = 0.2
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out the documents that the toxicity chain rejects."""
-    verdicts = judge_toxicity(docs, read_table(spark, data_dir, "labels"))
-    return docs.join(verdicts.where("toxic").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    verdicts = stage_table(judge_toxicity(docs, read_table(spark, data_dir, "labels")).where("toxic").select("doc_id"), "toxic")
+    return without(docs, "doc_id", verdicts)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out lines that an earlier line says already."""
-    return drop_repeated_lines(docs).select(docs.columns)
+    """Leave out lines that an earlier line says already, and documents that hold hardly anything else."""
+    return drop_repeated_lines(docs, least_left=LEAST_LEFT).select(docs.columns)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents that nearly repeat one with a smaller id."""
-    repeats = near_duplicate_classes(docs).where("class_id < doc_id").select("doc_id").distinct()
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    """Leave out documents that nearly repeat one with a smaller id, and all but one of equal rows.
+
+    Rows without an id can't be told apart from one another, so they stay.
+    """
+    classes = stage_table(near_duplicate_classes(docs), "classes")
+    rest = without(docs, "doc_id", classes.where("class_id < doc_id").select("doc_id"))
+    repeated = stage_table(classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
+    if repeated.isEmpty():
+        return rest
+    return without(rest, "doc_id", repeated).union(rest.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
