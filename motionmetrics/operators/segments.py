@@ -35,9 +35,15 @@ def segment_runs(
     min_frames: int = 25,
     entity_keys: Sequence[str] = ENTITY_KEYS,
     block: int = FRAME_BLOCK,
+    level: str | None = None,
 ) -> DataFrame:
     """Runs of qualifying ``frames`` (all rows given are taken as qualifying).
 
+    ``level`` may name a column of whole numbers from 1: the result then has,
+    for every k, the runs of frames at level k or higher, with k in that
+    column. Each stretch of one level is summed up first, so stretches are
+    repeated for the levels below theirs, but frames never are.
+
     ``frames`` needs the entity keys, split keys, ``frame_id``, ``speed_kmh``,
     ``x``, ``y`` and the ``carry`` columns (constant per entity; their
     maximum is kept).  Output: one row per run with at least ``min_frames``
@@ -48,6 +54,7 @@ def segment_runs(
     entity = list(entity_keys)
     split = list(split_keys)
     carry = list(carry)
+    split += [level] if level else []
     f = frames.select(*entity, *split, "frame_id", "speed_kmh", "x", "y", *carry).withColumn(
         "_blk", frame_block(block=block)
     )
@@ -64,6 +71,8 @@ def segment_runs(
         F.max_by(pos, F.col("frame_id")).alias("_last"),
         *[F.max(c).alias(c) for c in carry],
     )
+    if level:
+        frags = frags.withColumn(level, F.explode(F.sequence(F.lit(1), F.col(level))))
     along = Window.partitionBy(*entity, *split).orderBy("_s")
     chained = F.lag("_e").over(along) == F.col("_s") - 1
     frags = frags.withColumn("_new", F.when(chained, 0).otherwise(1)).withColumn(

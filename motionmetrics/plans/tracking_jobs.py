@@ -32,7 +32,7 @@ from ..operators.runs import (
     run_summary,
 )
 from ..operators.segments import run_frames, segment_runs
-from ..sources.tables import Lake, export_csv, read_table
+from ..sources.tables import Lake, export_csv, read_table, stage_table
 from .context import JobContext
 
 
@@ -208,9 +208,9 @@ def top_speed_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-segment runs at every relative threshold from 60% to 95% and count them.
 
-    Frames are tagged once against the lowest threshold; each frame then
-    qualifies for every sweep threshold its speed reaches, so one
-    segmentation keyed by the threshold covers the whole sweep.
+    A frame's level is the number of thresholds that its speed reaches. One
+    segmentation by levels gives the runs at all of them, without copies of
+    frames.
     """
     ctx = JobContext(spark, data_dir)
     speeds, vmax = ctx.speeds, ctx.vmax
@@ -219,8 +219,8 @@ def threshold_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     pcts = F.array(*[F.lit(p) for p in SWEEP_PCTS])
     reached = F.filter(pcts, lambda p: F.col("speed_kmh") >= p.cast("double") / F.lit(100.0) * F.col("vmax_kmh"))
-    tagged = frames.withColumn("pct", F.explode(reached))
-    segs = segment_runs(tagged, split_keys=("period_id", "pct"), min_frames=PUBLISHED.min_run_frames)
+    tagged = frames.withColumn("level", F.size(reached)).where("level > 0")
+    segs = segment_runs(tagged, min_frames=PUBLISHED.min_run_frames, level="level").withColumn("pct", F.get(pcts, F.col("level") - 1))
     runs = segs.select(
         "pct", "player_id", "peak_speed_kmh",
         (F.col("speed_sum") / F.col("n_frames") * F.col("n_frames") / F.lit(float(PUBLISHED.frame_rate_hz))
@@ -249,13 +249,15 @@ def vmax_percentile_calibration_job(spark: SparkSession, data_dir: str) -> DataF
     est = exact_percentiles(speeds, ["player_id"], "speed_kmh", [99.5, 99.9]).where(
         F.col("n") >= F.lit(PUBLISHED.min_trusted_frames)
     )
-    return est.groupBy("percentile").agg(
+    est = stage_table(est.select(F.col("percentile").alias("of"), "value"), "estimates")
+    medians = exact_percentiles(est, ["of"], "value", [50.0]).select("of", F.col("value").alias("median_vmax_kmh"))
+    return est.groupBy("of").agg(
         F.count(F.lit(1)).alias("n_players"),
-        F.median("value").alias("median_vmax_kmh"),
         F.min("value").alias("min_vmax_kmh"),
         F.max("value").alias("max_vmax_kmh"),
         F.count_if(F.col("value") < F.lit(20.0)).alias("n_below_20"),
-    )
+    ).join(medians, "of").select(
+        F.col("of").alias("percentile"), "n_players", "median_vmax_kmh", "min_vmax_kmh", "max_vmax_kmh", "n_below_20")
 
 
 def player_match_summary(speeds: DataFrame, vmax: DataFrame, runs: DataFrame, flat_runs: DataFrame,

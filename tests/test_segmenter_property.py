@@ -63,3 +63,19 @@ def test_segmenter_matches_loop(spark, frames, min_frames, seed, parts):
     for r in labelled:
         n = runs[(r.game_id, r.player_id, r.period_id, r.start_frame_id)]
         assert r.n_frames == n and r.start_frame_id <= r.frame_id < r.start_frame_id + n
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(frames=frame_sets, min_frames=st.integers(1, 4))
+def test_levels_give_the_runs_of_each_threshold(spark, frames, min_frames):
+    rows = [(g, p, per, f, float(s), float(f), 0.0, s // 15 + 1) for g, p, per, f, s in frames]
+    df = spark.createDataFrame(rows, "game_id string, player_id string, period_id int, frame_id bigint, "
+                                     "speed_kmh double, x float, y float, level int")
+    found = {}
+    for r in segment_runs(df, min_frames=min_frames, block=7, level="level").collect():
+        found.setdefault(r.level, []).append((r.game_id, r.player_id, r.period_id, r.start_frame_id, r.end_frame_id, r.n_frames,
+                                              r.peak_speed_kmh, round(r.speed_sum, 6)))
+        assert (r.start_x, r.end_x) == (float(r.start_frame_id), float(r.end_frame_id))
+    for level in range(1, 5):
+        expected = loop_runs([(g, p, per, f, float(s)) for g, p, per, f, s in frames if s // 15 + 1 >= level], min_frames)
+        assert sorted(found.get(level, [])) == expected
