@@ -176,7 +176,8 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words
     (nulls first), then by line. Null texts stay null, a text may become empty,
     and rows that repeat a whole row are treated alike. Other columns are kept;
     one named n_removed is replaced. A document that lost lines and keeps a
-    smaller share of its characters than ``least_left`` is left out.
+    smaller share of its characters than ``least_left`` is left out; lines that
+    it repeats itself count once, as they are no sign of a copy.
     """
     removed = repeated_lines(docs, threshold, min_words).groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("gone"))
     kept = [c for c in docs.columns if c.lower() not in ("text", "n_removed")]
@@ -186,7 +187,8 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words
     joined = rows.join(removed, F.col("doc").eqNullSafe(F.col("in_doc")) & (F.col("hash") == F.col("of_text")), "left")
     rest = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("gone", i))
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(rest, "\n")).alias("text")
-    left = F.length(F.array_join(rest, "\n")) >= F.lit(least_left) * F.length("row.text")
+    left = F.length(F.array_join(rest, "\n")) >= F.lit(least_left) * F.length(
+        F.array_join(F.array_distinct(F.split("row.text", "\n")), "\n"))
     if least_left:
         joined = joined.where(F.col("gone").isNull() | left)
     return joined.select(*[text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c in ("text", *kept)],

@@ -81,6 +81,12 @@ def test_other_columns_stay_whatever_their_names(spark):
     assert tuple(drop_repeated_lines(docs).first()) == (1, "a b", 7, 8, 9, 1)
 
 
+def test_copies_go_whole_but_not_texts_that_repeat_themselves(spark):
+    rows = [(1, "one two\nthree four"), (2, "three four\none two\nnew"), (3, "\n".join(["over and over"] * 30)), (4, None), (5, "")]
+    left = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), least_left=0.2)
+    assert {r.doc_id: r.text for r in left.collect()} == {1: rows[0][1], 3: "over and over", 4: None, 5: ""}
+
+
 def test_short_lines_that_repeat_go(spark):
     rows = [(1, "All rights reserved.\n\n---\nNext"), (2, "\nall rights reserved\n---\n一行没有空格的文字"), (3, "All rights\n一行没有空格的文字\nnext")]
     found = {r.doc_id: (r.text, r.n_removed) for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
