@@ -60,6 +60,23 @@ def dynamic_summary(summary: DataFrame, qualifying: DataFrame, pct: float = DASH
     )
 
 
+def match_summary(summary: DataFrame, qualifying: DataFrame, speeds: DataFrame, pct: float = DASHBOARD_PCT) -> DataFrame:
+    """Per match and summarised player with a known speed in it, figures recounted from the qualifying runs of that match."""
+    keys = ["game_id", "player_id"]
+    played = speeds.where(F.col("speed_kmh").isNotNull()).select(*keys).distinct()
+    figures = qualifying.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("total_runs_dynamic"),
+        round_half_up(F.lit(100.0) * F.avg("pct_of_vmax"), 1).alias("mean_pct_dynamic"),
+        F.avg("duration_sec").alias("mean_duration_dynamic"),
+        F.sum("distance_m").alias("total_distance_dynamic"),
+        F.avg("peak_speed_kmh").alias("mean_peak_dynamic"),
+    )
+    who = summary.select("player_id", "player_name", "team_short", (F.col("vmax_kmh") * F.lit(pct)).alias("threshold_at_pct"))
+    return played.join(who, "player_id").join(figures, keys, "left").fillna(0, ["total_runs_dynamic", "mean_peak_dynamic"]).select(
+        *keys, "player_name", "team_short", "total_runs_dynamic", "mean_pct_dynamic", "mean_duration_dynamic",
+        "total_distance_dynamic", "mean_peak_dynamic", "threshold_at_pct")
+
+
 def dynamic_comparison(comparison: DataFrame, qualifying: DataFrame, abs_counts: DataFrame,
                        pct: float = DASHBOARD_PCT) -> DataFrame:
     """Per trusted player: qualifying relative runs against flat-rule runs, and the threshold's position."""

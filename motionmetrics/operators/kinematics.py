@@ -108,7 +108,8 @@ def player_speeds(speeds: DataFrame) -> DataFrame:
     return speeds.where((F.col("player_id") != F.lit(BALL_ID)) & F.col("speed_kmh").isNotNull())
 
 
-def _vmax_table(stats: DataFrame, keys: Sequence[str], cfg: HsrConfig) -> DataFrame:
+def vmax_table(stats: DataFrame, keys: Sequence[str], cfg: HsrConfig) -> DataFrame:
+    """Top speeds with threshold and confidence flag, from percentiles (``value``) over ``n`` speeds."""
     threshold = F.col("vmax_kmh") * F.lit(cfg.relative_threshold)
     if cfg.round_threshold:
         threshold = round_half_up(threshold, 2)
@@ -129,7 +130,7 @@ def player_vmax(speeds: DataFrame, cfg: HsrConfig = PUBLISHED, *, per_game: bool
     """
     keys = ["player_id", "game_id"] if per_game else ["player_id"]
     stats = exact_percentiles(player_speeds(speeds), keys, "speed_kmh", [cfg.vmax_percentile])
-    return _vmax_table(stats.drop("percentile"), keys, cfg)
+    return vmax_table(stats.drop("percentile"), keys, cfg)
 
 
 def player_vmax_approx(
@@ -148,7 +149,7 @@ def player_vmax_approx(
         )
     )
     rounded = replace(cfg, round_threshold=True)
-    return _vmax_table(stats, ["player_id"], rounded)
+    return vmax_table(stats, ["player_id"], rounded)
 
 
 def tag_frames(speeds: DataFrame, vmax: DataFrame, *, per_game: bool = False) -> DataFrame:

@@ -127,3 +127,42 @@ def team_phase_intensity(runs: DataFrame, players: DataFrame, teams: DataFrame,
         "mean_pct_of_vmax_pct",
         (runs_n / F.col("n_games")).alias("runs_per_game"),
     )
+
+
+# The drill-down's views, from the whole team to a player in a match, with what each groups by.
+TEAM_VIEWS = {
+    "team": [],
+    "round": ["round"],
+    "round_position": ["round", "pos"],
+    "match": ["game_id"],
+    "match_position": ["game_id", "pos"],
+    "match_player": ["game_id", "player_id"],
+}
+
+
+def team_drilldown(cohort: DataFrame, export_rows: DataFrame) -> DataFrame:
+    """Run figures of every team at each level of :data:`TEAM_VIEWS`; columns that a view doesn't group by are null.
+
+    Runs are summed up per player and match first, and all views come from one
+    aggregation over those sums. A round that isn't known is a group of its own.
+    """
+    by = ["round", "game_id", "pos", "player_id"]
+    sums = cohort.groupBy("team_short", "game_id", "pos", "player_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("distance_m").alias("dist"), F.max("peak_speed_kmh").alias("peak"),
+        F.sum("peak_speed_kmh").alias("peaks"), F.sum("pct_of_vmax").alias("pcts"), F.sum("duration_sec").alias("secs"))
+    sums = sums.join(export_rows.select("game_id", "round"), "game_id", "left").withColumns(
+        {"game": F.col("game_id"), "player": F.col("player_id")})
+    # grouping_id has a bit for every column that is left out, the last column's being the lowest.
+    view = F.lit(None).cast("string")
+    for name, used in TEAM_VIEWS.items():
+        left_out = sum(1 << i for i, c in enumerate(reversed(by)) if c not in used)
+        view = F.when(F.col("level") == left_out, F.lit(name)).otherwise(view)
+    n = F.sum("n")
+    figures = sums.groupingSets([["team_short", *used] for used in TEAM_VIEWS.values()], "team_short", *by).agg(
+        F.grouping_id().alias("level"), n.alias("total_runs"), F.countDistinct("player").alias("n_players"),
+        F.countDistinct("game").alias("n_games"), F.sum("dist").alias("total_dist"), F.max("peak").alias("peak_speed"),
+        (F.sum("peaks") / n).alias("avg_speed"), round_half_up(F.lit(100.0) * F.sum("pcts") / n, 1).alias("avg_pct_vmax"),
+        (F.sum("secs") / n).alias("avg_duration"))
+    return figures.withColumn("view", view).select(
+        "view", "team_short", *by, "total_runs", "n_players", "n_games", "total_dist", "peak_speed", "avg_speed", "avg_pct_vmax",
+        "avg_duration")

@@ -90,3 +90,45 @@ def exact_percentiles(
     )
     value = F.col("_vlo") + (F.col("_h") - F.col("_lo").cast("double")) * (F.col("_vhi") - F.col("_vlo"))
     return out.select(*keys, "percentile", "n", value.alias("value"))
+
+
+def running_percentile(values: DataFrame, steps: DataFrame, key: str, step: str, value_col: str, percentile: float, *,
+                       bin_width: float = 0.1) -> DataFrame:
+    """The percentile of each key's values up to and including each step: key, ``step``, ``n`` and ``value``.
+
+    ``steps`` numbers every key's steps in ``step_no``. The histograms of single
+    steps add up along the steps, so values are read once to count them and
+    once more within the bins that hold a percentile, however many steps there are.
+    """
+    vals = values.where(F.col(value_col).isNotNull()).select(
+        key, step, F.col(value_col).cast("double").alias("_v")
+    ).withColumn("_bin", F.floor(F.col("_v") / F.lit(bin_width)).cast("long"))
+    hist, _ = materialize_small(vals.groupBy(key, step, "_bin").agg(F.count(F.lit(1)).alias("_c")))
+
+    # Every step has a row for each bin of its key, also where it adds nothing, so that sums carry on.
+    grid = steps.join(hist.select(key, "_bin").distinct(), key).join(hist, [key, step, "_bin"], "left")
+    so_far = Window.partitionBy(key, "_bin").orderBy("step_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_step = Window.partitionBy(key, "step_no")
+    lower = at_step.orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.lit(float(percentile)) / F.lit(100.0) * (F.col("n") - 1).cast("double")
+    grid = (
+        grid.withColumn("_c", F.coalesce(F.sum("_c").over(so_far), F.lit(0)))
+        .withColumn("_below", F.coalesce(F.sum("_c").over(lower), F.lit(0)))
+        .withColumn("n", F.sum("_c").over(at_step))
+        .withColumn("_h", rank).withColumn("_lo", F.floor("_h")).withColumn("_hi", F.ceil("_h"))
+    )
+    holds = lambda r: (F.col("_below") <= F.col(r)) & (F.col(r) < F.col("_below") + F.col("_c"))
+    targets, n_targets = materialize_small(grid.where(holds("_lo") | holds("_hi")).drop("_c"))
+
+    bins = targets.select(key, "_bin").distinct()
+    near = vals.join(F.broadcast(bins) if n_targets <= BROADCAST_ROW_LIMIT else bins, [key, "_bin"])
+    near = near.groupBy(key, step, "_bin", "_v").agg(F.count(F.lit(1)).alias("_k")).join(
+        steps.withColumnRenamed("step_no", "_from"), [key, step]).drop(step)
+    known = targets.join(near, [key, "_bin"]).where(F.col("_from") <= F.col("step_no")).groupBy(*targets.columns, "_v").agg(
+        F.sum("_k").alias("_k"))
+    in_bin = Window.partitionBy(key, step, "_bin").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = known.withColumn("_end", F.col("_below") + F.sum("_k").over(in_bin))
+    at = lambda r: F.max(F.when((F.col("_end") - F.col("_k") <= F.col(r)) & (F.col(r) < F.col("_end")), F.col("_v")))
+    found = ranked.groupBy(key, step, "n", "_h", "_lo").agg(at("_lo").alias("_vlo"), at("_hi").alias("_vhi"))
+    value = F.col("_vlo") + (F.col("_h") - F.col("_lo").cast("double")) * (F.col("_vhi") - F.col("_vlo"))
+    return found.select(key, step, "n", value.alias("value"))

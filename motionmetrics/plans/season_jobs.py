@@ -6,13 +6,19 @@ two games) and comparisons between matches have something to work on.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import PUBLISHED
+from ..operators import interplay
+from ..operators import revisions as rv
 from ..operators import thresholds as th
+from ..operators.dashboard import match_summary
 from ..operators.effort import peak_windows, possession_effort, recovery_gaps
-from ..operators.kinematics import SPEED_COLUMNS, frame_speed, tag_frames
+from ..operators.kinematics import SPEED_COLUMNS, frame_speed, player_vmax, tag_frames
+from ..operators.matches import team_drilldown
 from ..operators.runs import absolute_game_runs, relative_runs
 from ..operators.zones import zone_grid
 from ..schemas import TRACKING_COLUMNS
@@ -28,6 +34,14 @@ def all_games(spark: SparkSession, data_dir: str) -> JobContext:
     return JobContext(spark, data_dir, frames=tournament.unionByName(season))
 
 
+def games_with_teams(spark: SparkSession, data_dir: str) -> JobContext:
+    """As :func:`all_games`, with the player's team and the ball's owner beside every speed."""
+    ctx = all_games(spark, data_dir)
+    frames = frame_speed(ctx.table("tracking"), PUBLISHED, keep_all=True)
+    ctx.__dict__["speeds"] = stage_table(frames.select(*SPEED_COLUMNS, "team_id", "ball_owning_team_id"), "frame_possession")
+    return ctx
+
+
 def run_recovery_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds between one high-speed run and the next, to see how quickly players repeat them."""
     ctx = all_games(spark, data_dir)
@@ -59,11 +73,8 @@ def team_zone_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def possession_effort_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-speed running per player and match by who has the ball, to tell attacking runs from defensive ones."""
-    ctx = all_games(spark, data_dir)
-    frames = frame_speed(ctx.table("tracking"), PUBLISHED, keep_all=True)
-    speeds = stage_table(frames.select(*SPEED_COLUMNS, "team_id", "ball_owning_team_id"), "frame_possession")
-    ctx.__dict__["speeds"] = speeds
-    return possession_effort(tag_frames(speeds, ctx.vmax), PUBLISHED)
+    ctx = games_with_teams(spark, data_dir)
+    return possession_effort(tag_frames(ctx.speeds, ctx.vmax), PUBLISHED)
 
 
 def peak_demand_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +82,59 @@ def peak_demand_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return peak_windows(frame_speed(read_table(spark, data_dir, "tracking"), PUBLISHED))
 
 
+def match_dynamic_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player summary with one match selected, for every match."""
+    ctx = all_games(spark, data_dir)
+    return match_summary(ctx.summary, ctx.qualifying, ctx.speeds, ctx.pct)
+
+
+def team_drilldown_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The match and phase views with one team selected, for every team."""
+    ctx = all_games(spark, data_dir)
+    return team_drilldown(ctx.cohort_runs, ctx.export_rows)
+
+
+def top_speed_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top speeds and runs as they stood after each game, to see how later games revise published figures."""
+    ctx = all_games(spark, data_dir)
+    return rv.top_speed_history(ctx.speeds, ctx.runs)
+
+
+def glitch_free_rebuild_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild top speeds and runs without tracking glitches, and show what the glitches had changed.
+
+    The clean tables are written beside the published ones, and the glitches
+    are set aside with the speed they had before clipping.
+    """
+    ctx, lake = all_games(spark, data_dir), Lake.for_source(spark, data_dir)
+    raw = stage_table(frame_speed(ctx.table("tracking"), replace(PUBLISHED, speed_cap_kmh=float("inf"))), "raw_speed")
+    ctx.__dict__["speeds"] = rv.cap_speeds(raw)
+    glitches = lake.write(rv.glitch_frames(raw), "silver/glitch_frames")
+    clean = rv.cap_speeds(raw, drop_glitches=True)
+    clean_vmax = lake.write(player_vmax(clean), "silver/vmax_per_player_clean")
+    clean_runs = lake.write(relative_runs(tag_frames(clean, clean_vmax)), "gold/relative_runs_clean")
+    return rv.glitch_effects(glitches, ctx.vmax, ctx.runs, clean_vmax, clean_runs)
+
+
+def run_separation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distance to the nearest opponent during each run, to tell which runs shake off a marker."""
+    ctx = games_with_teams(spark, data_dir)
+    return interplay.run_separation(interplay.frames_in_runs(tag_frames(ctx.speeds, ctx.vmax)), ctx.speeds)
+
+
+def joint_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long teammates were on a run at once, to tell collective pressing from lone efforts."""
+    ctx = games_with_teams(spark, data_dir)
+    return interplay.joint_runs(interplay.team_runs(interplay.frames_in_runs(tag_frames(ctx.speeds, ctx.vmax))))
+
+
+def turnover_response_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon either team starts a run after the ball changes hands, to compare pressing with counter-attacks."""
+    ctx = games_with_teams(spark, data_dir)
+    runs = interplay.team_runs(interplay.frames_in_runs(tag_frames(ctx.speeds, ctx.vmax)))
+    return interplay.turnover_response(interplay.turnovers(ctx.table("tracking")), runs)
+
+
 def export_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard's five CSV exports, load them with their types and join them per player."""
     ctx = all_games(spark, data_dir)
