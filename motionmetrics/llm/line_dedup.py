@@ -17,9 +17,9 @@ from .membership import probably_in
 THRESHOLD = 0.9
 # Lines with fewer distinct words (blank ones, rules of dashes) are never removed.
 MIN_WORDS = 1
-# Words are ordered by the frequency of their hash group: a table of fixed size for any corpus.
+# Words are ordered by the frequency of their hash group, the hash's first 12 bits: a table of fixed size for any corpus.
 FREQUENCY_GROUPS = 4096
-GROUP_SHIFT = 20
+GROUP_SHIFT = 52
 # Early lines under each word with which all others under it are compared first.
 LEADS = 4
 # A line with this share of all lines is looked up by a broadcast, as its copies would all meet in one task. There are at most 1 / COMMON of them.
@@ -28,18 +28,15 @@ NOT_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def _group(word: Column) -> Column:
-    return F.shiftright(word, GROUP_SHIFT).bitwiseAND(F.lit(FREQUENCY_GROUPS - 1))
+    return F.shiftrightunsigned(word, GROUP_SHIFT).cast("int")
 
 
-def word_set(line: Column) -> Column:
-    """The sorted hashes of a line's distinct words in lower case."""
+def word_set(line: Column, places: Column) -> Column:
+    """A line's distinct words in lower case from rare to common, as hashes in which the group's place stands for the group."""
     words = F.array_remove(F.split(F.lower(line), NOT_WORDS), "")
-    return F.sort_array(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))))
-
-
-def short_hashes(words: Column) -> Column:
-    """Half of each word's hash, enough to find candidates: equal words stay equal, and pairs are verified on whole hashes."""
-    return F.transform(words, lambda w: F.shiftright(w, 32).cast("int"))
+    hashes = F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
+    return F.sort_array(F.transform(hashes, lambda h: F.shiftleft(F.get(places, _group(h)), GROUP_SHIFT).bitwiseOR(
+        h.bitwiseAND(F.lit((1 << GROUP_SHIFT) - 1)))))
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -49,27 +46,31 @@ def split_lines(docs: DataFrame) -> DataFrame:
     return hashed.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
-def lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Every line of enough words: where it is, its number of distinct words, their short hashes, and a hash of the whole set."""
-    # A filter on a plain column would move below it and build every set a second time; it can't pass explode.
-    built = split_lines(docs).select("doc_id", "text_hash", "line_no", F.explode(F.array(word_set(F.col("line")))).alias("words"))
-    return built.where(F.size("words") >= min_words).select(
-        "doc_id", "text_hash", "line_no", F.size("words").alias("n"), short_hashes(F.col("words")).alias("words"), F.xxhash64("words").alias("set_hash"))
-
-
-def rarity(sets: DataFrame) -> Column:
-    """For each frequency group its place from rare to common, as a constant array, counted over all lines."""
-    counts = dict(sets.select(F.explode("words").alias("word")).groupBy(_group(F.col("word")).alias("g")).count().collect())
+def rarity(docs: DataFrame) -> Column:
+    """For each frequency group its place from rare to common, as a constant array, counted over all words."""
+    words = split_lines(docs).select(F.explode(F.split(F.lower("line"), NOT_WORDS)).alias("word")).where("word != ''")
+    counts = dict(words.groupBy(_group(F.xxhash64("word")).alias("g")).count().collect())
     order = sorted(range(FREQUENCY_GROUPS), key=lambda g: (counts.get(g, 0), g))
-    place = {g: i for i, g in enumerate(order)}
+    # Half of the places are below zero, as they become the first bits of signed numbers.
+    place = {g: i - FREQUENCY_GROUPS // 2 for i, g in enumerate(order)}
     return F.split(F.lit(" ".join(str(place[g]) for g in range(FREQUENCY_GROUPS))), " ").cast("array<long>")
 
 
-def rare_first(words: Column, places: Column) -> Column:
-    """A set's words from rare to common, each as its rarity and its short hash in one number."""
-    place = lambda w: F.coalesce(F.get(places, _group(w)), F.lit(0).cast("long"))
-    return F.sort_array(F.transform(words, lambda w: F.shiftleft(place(w), 32).bitwiseOR(
-        w.cast("long").bitwiseAND(F.lit((1 << 32) - 1)))))
+def lines(docs: DataFrame, places: Column, threshold: float, min_words: int) -> DataFrame:
+    """Every line of enough words: where it is, its number of distinct words, a hash of its set, and what finds similar sets.
+
+    That is the prefix, the rare words of which similar sets share one, and the parity of the words in 64 hash groups.
+    """
+    # A filter on a plain column would move below it and build every set a second time; it can't pass explode.
+    built = split_lines(docs).select("doc_id", "text_hash", "line_no", F.explode(F.array(word_set(F.col("line"), places))).alias("words"))
+    n = F.size("words")
+    prefix = (n - F.ceil(F.lit(threshold) * n - F.lit(1e-9)) + 1).cast("int")
+    parity = F.aggregate("words", F.lit(0).cast("long"), lambda s, w: s.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
+    longer = can_differ(n, threshold)
+    return built.where(n >= min_words).select(
+        "doc_id", "text_hash", "line_no", n.alias("n"), F.xxhash64("words").alias("set_hash"),
+        F.when(longer, parity).alias("parity"), F.when(longer, F.slice("words", F.lit(1), prefix)).alias("prefix"))
 
 
 def by_prefix(sets: DataFrame) -> DataFrame:
@@ -86,10 +87,11 @@ def may_match(threshold: float) -> Column:
     """
     needed = F.lit(threshold / (1 + threshold)) * (F.col("a.n") + F.col("b.n")) - F.lit(1e-9)
     reachable = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-    return ((F.col("a.first") < F.col("b.first"))
+    # The cheap test that turns away most pairs comes first.
+    return ((F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= F.col("a.n") + F.col("b.n") - 2 * needed)
             & (F.least("a.n", "b.n") >= F.lit(threshold) * F.greatest("a.n", "b.n") - F.lit(1e-9))
             & (reachable >= needed)
-            & (F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= F.col("a.n") + F.col("b.n") - 2 * needed))
+            & (F.col("a.first") < F.col("b.first")))
 
 
 def pairs_with_leads(sets: DataFrame, threshold: float) -> DataFrame:
@@ -100,8 +102,11 @@ def pairs_with_leads(sets: DataFrame, threshold: float) -> DataFrame:
     of them meets at most that many leads per word.
     """
     rows = by_prefix(sets)
-    leads = rows.groupBy("word", F.pmod("set_hash", F.lit(LEADS)).alias("part")).agg(
-        F.min(F.struct("first", "set_hash", "n", "parity", "place")).alias("lead")).select("word", "lead.*")
+    # One plain column at a time, all by the same order, as Spark would sort the rows to aggregate structs.
+    doc = F.col("first.doc_id")
+    leads = rows.withColumn("line_no", F.col("first.line_no")).groupBy("word", F.pmod("set_hash", F.lit(LEADS)).alias("part")).agg(
+        F.min(doc).alias("doc_id"), *[F.min_by(c, doc).alias(c) for c in ("line_no", "set_hash", "n", "parity", "place")])
+    leads = leads.withColumn("first", F.struct("doc_id", "line_no"))
     leads = leads.hint("shuffle_hash")  # a few per word, so they fit in memory and the many rows needn't be sorted
     return leads.alias("a").join(rows.alias("b"), (F.col("a.word") == F.col("b.word")) & may_match(threshold)).select(
         F.col("a.set_hash").alias("a"), F.col("b.set_hash").alias("b")).distinct()
@@ -114,14 +119,14 @@ def pairs_with_all(sets: DataFrame, later: DataFrame, threshold: float) -> DataF
         F.col("a.set_hash").alias("a"), F.col("b.set_hash").alias("b")).distinct()
 
 
-def matched(candidates: DataFrame, sets: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+def matched(candidates: DataFrame, sets: DataFrame, docs: DataFrame, places: Column, threshold: float) -> DataFrame:
     """set_hash of every b in ``candidates`` whose whole set reaches the threshold with that of an a."""
     pairs = stage_table(candidates, "pairs")
     paired = pairs.select(F.col("a").alias("set_hash")).union(pairs.select("b")).distinct()
     # Whole sets only of the lines in some pair, from their first places in the text.
     wanted = sets.select("set_hash", F.col("first").alias("at")).join(paired, "set_hash").select("at")
     found = probably_in(split_lines(docs).select(F.struct("doc_id", "line_no").alias("at"), "line"), "at", wanted)
-    whole = found.select(F.explode(F.array(word_set(F.col("line")))).alias("words")).withColumn("set_hash", F.xxhash64("words"))
+    whole = found.select(F.explode(F.array(word_set(F.col("line"), places))).alias("words")).withColumn("set_hash", F.xxhash64("words"))
     whole = stage_table(whole.join(paired, "set_hash").dropDuplicates(["set_hash"]), "paired_sets")
     side = lambda x: whole.select(F.col("set_hash").alias(x), F.col("words").alias(f"words_{x}"))
     shared = F.size(F.array_intersect("words_a", "words_b"))
@@ -142,29 +147,22 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int
     the earliest of them, so each is compared with that one first, and only
     lines still open are joined with all earlier ones.
     """
-    all_lines = stage_table(lines(docs, min_words), "lines")
-    n = F.col("n")
-    longer = all_lines.where(can_differ(n, threshold))
-    places = rarity(longer)
-    prefix = (n - F.ceil(F.lit(threshold) * n - F.lit(1e-9)) + 1).cast("int")
-    parity = F.aggregate("words", F.lit(0).cast("long"), lambda s, w: s.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)))))
+    places = rarity(docs)
+    all_lines = stage_table(lines(docs, places, threshold, min_words), "lines")
     at = F.struct("doc_id", "line_no")
-    sets = stage_table(longer.select(
-        "set_hash", at.alias("at"), n.alias("n"), parity.alias("parity"),
-        F.slice(rare_first(F.col("words"), places), F.lit(1), prefix).alias("prefix")).groupBy("set_hash").agg(
-        F.min("at").alias("first"), F.first("n").alias("n"), F.first("parity").alias("parity"), F.first("prefix").alias("prefix")), "sets")
+    sets = stage_table(all_lines.where(can_differ(F.col("n"), threshold)).groupBy("set_hash").agg(
+        F.min(at).alias("first"), *[F.first(c).alias(c) for c in ("n", "parity", "prefix")]), "sets")
 
-    settled = stage_table(matched(pairs_with_leads(sets, threshold), sets, docs, threshold), "settled")
+    settled = stage_table(matched(pairs_with_leads(sets, threshold), sets, docs, places, threshold), "settled")
     still_open = sets.join(settled, "set_hash", "left_anti")
-    later = settled.union(matched(pairs_with_all(sets, still_open, threshold), sets, docs, threshold))
+    later = settled.union(matched(pairs_with_all(sets, still_open, threshold), sets, docs, places, threshold))
 
     firsts = all_lines.groupBy("set_hash").agg(F.min(at).alias("first"), F.count("*").alias("copies"))
     judged = firsts.join(later.withColumn("repeats", F.lit(True)), "set_hash", "left").where(F.col("repeats") | (F.col("copies") > 1))
     judged = stage_table(judged, "judged")
     common = F.col("copies") >= COMMON * all_lines.count()
-    places = all_lines.select("set_hash", "doc_id", "text_hash", "line_no")
-    found = places.join(F.broadcast(judged.where(common)), "set_hash").union(places.join(judged.where(~common), "set_hash"))
+    spots = all_lines.select("set_hash", "doc_id", "text_hash", "line_no")
+    found = spots.join(F.broadcast(judged.where(common)), "set_hash").union(spots.join(judged.where(~common), "set_hash"))
     return found.where(F.col("repeats") | (F.struct("doc_id", "line_no") != F.col("first"))).select("doc_id", "text_hash", "line_no")
 
 
