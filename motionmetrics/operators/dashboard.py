@@ -231,11 +231,13 @@ COHORT_RUN_COLUMNS = [
 
 
 def cohort_runs(qualifying: DataFrame, players: DataFrame, groups: DataFrame, *,
-                positions: Sequence[str] = DEFAULT_GROUPS) -> DataFrame:
-    """Qualifying runs of the selected teams and position groups (no games or confidence filter)."""
+                teams: Sequence[str] | None = None, positions: Sequence[str] = DEFAULT_GROUPS) -> DataFrame:
+    """Qualifying runs of the selected teams (all when ``teams`` is None) and position groups (no games or confidence filter)."""
     who = players.select("player_id", F.col("team_short").alias("_team_short"))
     rows = qualifying.drop("team_short").join(who, "player_id", "left").join(
         groups.select("player_id", "pos"), "player_id", "left"
     )
     keep = F.col("_team_short").isNotNull() & F.col("pos").isin(list(positions))
+    if teams is not None:
+        keep = keep & F.col("_team_short").isin(list(teams))
     return rows.where(keep).withColumnRenamed("_team_short", "team_short").select(*COHORT_RUN_COLUMNS)

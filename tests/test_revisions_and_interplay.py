@@ -8,8 +8,8 @@ import pytest
 
 from motionmetrics.operators import interplay
 from motionmetrics.operators import revisions as rv
-from motionmetrics.operators.dashboard import match_summary
-from motionmetrics.operators.kinematics import player_vmax, tag_frames
+from motionmetrics.operators.dashboard import cohort_runs, match_summary
+from motionmetrics.operators.kinematics import frame_speed, player_vmax, tag_frames
 from motionmetrics.operators.matches import team_drilldown
 from motionmetrics.operators.percentiles import running_percentile
 from motionmetrics.operators.runs import relative_runs
@@ -171,8 +171,17 @@ def test_match_summary_keeps_players_without_a_run_in_the_match(spark):
 def test_team_comes_from_the_row_at_the_start_of_a_run(spark):
     rows = Course("a").leg(300, STROLL).leg(40, SPRINT).leg(5, STROLL).leg(30, DASH).rows
     rows = [r[:6] + ("greens",) + r[7:] if r[1] > 450 else r for r in rows]
-    from motionmetrics.operators.kinematics import frame_speed
-
     speeds = frame_speed(frames_df(spark, rows), keep_all=True)
     runs = interplay.team_runs(interplay.frames_in_runs(tag_frames(speeds, player_vmax(speeds)))).orderBy("start_frame_id").collect()
     assert [(r.start_frame_id, r.end_frame_id, r.team_id) for r in runs] == [(401, 440, "reds"), (446, 475, "reds")]
+
+
+def test_runs_of_selected_teams_only(spark):
+    runs, cohort = made_up_cohort(spark)
+    cohort = cohort.selectExpr("*", "1L as start_frame_id", "1 as period_id", "0.0 as start_x", "0.0 as start_y")
+    players = cohort.select("player_id", "team_short").distinct()
+    groups = spark.createDataFrame([(str(p), "DEF" if p else "UNK") for p in range(6)], "player_id string, pos string")
+    cohort = cohort.drop("pos")
+    for teams in (None, ["R"], ["R", "B"], []):
+        want = sum(r["player_id"] != "0" and (teams is None or r["team_short"] in teams) for r in runs)
+        assert cohort_runs(cohort, players, groups, teams=teams).count() == want
