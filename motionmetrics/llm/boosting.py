@@ -23,16 +23,19 @@ class BoostedTrees:
     cuts: list[np.ndarray] = field(default_factory=list)
     leaves: list[np.ndarray] = field(default_factory=list)
 
-    def fit(self, x: np.ndarray, y: np.ndarray) -> "BoostedTrees":
-        share = (y.sum() + 0.5) / (len(y) + 1)
+    def fit(self, x: np.ndarray, y: np.ndarray, times: np.ndarray | None = None) -> "BoostedTrees":
+        """Learn from rows of features and their classes; ``times`` says how often each row occurs (once if not given)."""
+        times = np.ones(len(y)) if times is None else times
+        share = (times @ y + 0.5) / (times.sum() + 1)
         self.base = float(np.log(share / (1 - share)))
         edges = [np.unique(np.quantile(column, np.linspace(0, 1, BINS), method="nearest")) for column in x.T]
         binned = np.stack([np.searchsorted(e, column) for e, column in zip(edges, x.T)], axis=1)
         score = np.full(len(y), self.base)
         for _ in range(self.trees):
             p = 1 / (1 + np.exp(-score))
-            feature, cut, node = self._grow(binned, edges, p - y, p * (1 - p))
-            slope, curve = (np.bincount(node, v, 1 << self.depth) for v in (p - y, p * (1 - p)))
+            slopes, curves = times * (p - y), times * p * (1 - p)
+            feature, cut, node = self._grow(binned, edges, slopes, curves)
+            slope, curve = (np.bincount(node, v, 1 << self.depth) for v in (slopes, curves))
             leaf = -self.rate * slope / (curve + self.smoothing)
             score += leaf[node]
             self.features.append(feature)
@@ -72,11 +75,15 @@ class BoostedTrees:
         return 1 / (1 + np.exp(-score))
 
 
-def precise_threshold(probability: np.ndarray, y: np.ndarray, precision: float) -> float:
-    """The lowest probability from which on held-out rows reach ``precision``; above 1 if none does."""
+def precise_threshold(probability: np.ndarray, y: np.ndarray, precision: float, times: np.ndarray | None = None) -> float:
+    """A probability from which on as many held-out rows as possible reach ``precision``; above 1 if none do.
+
+    It lies halfway between the last row taken and the next, so that rows like those taken aren't missed by a hair.
+    """
+    times = np.ones(len(y)) if times is None else times
     order = np.argsort(-probability, kind="stable")
     p = probability[order]
-    share = np.cumsum(y[order]) / np.arange(1, len(y) + 1)
+    share = np.cumsum((times * y)[order]) / np.cumsum(times[order])
     last_of_value = np.append(p[1:] < p[:-1], True) if len(p) else np.zeros(0, bool)
     good = np.flatnonzero((share >= precision) & last_of_value)
-    return float(p[good[-1]]) if len(good) else 2.0
+    return float(p[good[-1] : good[-1] + 2].mean()) if len(good) else 2.0

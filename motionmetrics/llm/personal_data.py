@@ -3,8 +3,10 @@
 Strict formats (e-mail and IP addresses, card and phone numbers that pass
 their checks) are always found.  Looser patterns propose further, overlapping
 spans.  Boosted trees score those from their format and context.  They learn
-from a sample of documents, where each strict match is also written in loose
-forms, and as look-alikes such as dates, in its own context.  A span is added
+from all documents, where each strict match is also written in loose
+forms, and as look-alikes such as dates, in its own context.  Spark counts how
+often each different example occurs, and only these counts reach the driver,
+since formats repeat however many documents there are.  A span is added
 if its score reaches the threshold that gave the wanted precision on held-out
 examples of its kind and no better span covers it.
 """
@@ -25,15 +27,16 @@ from ..sources.tables import read_table
 from .boosting import BoostedTrees, precise_threshold
 
 KINDS = ("email", "ip", "card", "phone")
-# Documents whose candidates train the trees, and how many candidates are used at most.
-SAMPLE_DOCUMENTS = 4000
-SAMPLE_CANDIDATES = 20_000
 PRECISION = 0.999
+# One in so many examples is held out to find the thresholds.
+HELD_OUT = 3
+# Lengths and counts from this one on are alike, so that long unbroken texts add no further kinds of examples.
+LARGE = 64
 # Share of the examples of a kind that may score below a candidate of unknown truth before it is no counterexample.
 DOUBT = 0.05
 # Text around a match in which its other forms are looked for.
 CONTEXT = 60
-# Made-up matches and contexts, so that every kind has examples whatever the sample holds.
+# Made-up matches and contexts, so that every kind has examples whatever the documents hold.
 TYPICAL = ("jane.doe@mail.example.com", "sales@example.org", "info-desk@shop.example.net", "192.0.2.44", "198.51.100.7", "10.0.0.12",
            "4111 1111 1111 1111", "4012888888881881", "5555-5555-5555-4444", "+1 (202) 555-0143", "+44 20 7946 0958", "+1 303 555 0178")
 CONTEXTS = ("{}", "Please write to {}.", "call {} today", "(host {}), port", "paid by card: {}, thanks", "it was {} again\nand")
@@ -116,13 +119,14 @@ def features(text: str, kind: str, start: int, end: int) -> list[float]:
     span, before, after = text[start:end], text[max(0, start - 30) : start], text[end : end + 10]
     digits = "".join(DIGIT.findall(span))
     groups = re.findall("[0-9]+", span)
-    return [
+    values = [
         KINDS.index(kind), len(span), len(digits), len(groups), len(groups[0]) if groups else 0,
         len(groups[-1]) if groups else 0, max(map(len, groups), default=0), len(set(digits)),
         luhn_valid(digits) if digits else 0, are_octets(groups), span.startswith("+"), span.count("("), span.count("."), span.count("-"),
         span.count(" "), span.count("@"), bool(HINTS[kind].search(before)), before[-1:].isalnum(), after[:1].isalnum(),
         before[-1:] in "\"'=:#", after[:1] in "\"'%",
     ]
+    return [min(value, LARGE) for value in values]
 
 
 class Places:
@@ -155,7 +159,9 @@ def loose_forms(kind: str, found: str) -> list[tuple[str, str]]:
     elif kind == "ip":
         forms = [" . ".join(groups), ". ".join(groups)]
     elif kind == "card":
-        forms = [mark.join(re.findall("[0-9]{1,4}", digits)) for mark in "./"]
+        parts = re.findall("[0-9]{1,4}", digits)
+        # The strict format takes a number right before a card for a part of it, and so finds neither.
+        return [*(("", mark.join(parts)) for mark in "./"), *(("5550143 ", mark.join(parts)) for mark in ("", " ", "-"))]
     else:
         own = groups[1:] if len("".join(groups[1:])) >= 8 else groups
         forms = ["00" + found[1:]]
@@ -226,7 +232,14 @@ def training_rows(docs: DataFrame) -> Column:
     return rows(docs["text"])
 
 
-def counterexamples(x: np.ndarray, y: np.ndarray, held: np.ndarray) -> np.ndarray:
+def counted_examples(docs: DataFrame) -> DataFrame:
+    """Every different example in ``docs`` (columns doc_id and text), whether it is held out, and how often it occurs."""
+    found = docs.select("doc_id", F.posexplode(training_rows(docs)).alias("i", "example"))
+    held = F.pmod(F.xxhash64("doc_id", "i"), F.lit(HELD_OUT)) == 0
+    return found.groupBy("example", held.alias("held")).agg(F.count("*").alias("times"))
+
+
+def counterexamples(x: np.ndarray, y: np.ndarray, held: np.ndarray, times: np.ndarray) -> np.ndarray:
     """Which candidates of unknown truth (-1) are surely no personal data, as they score below nearly all examples of their kind.
 
     The others may be personal data that no strict format covers, and would
@@ -234,34 +247,31 @@ def counterexamples(x: np.ndarray, y: np.ndarray, held: np.ndarray) -> np.ndarra
     """
     score = np.empty(len(y))
     for part in (held, ~held):
-        score[part] = BoostedTrees().fit(x[~part], (y[~part] == 1).astype(float)).predict(x[part])
+        score[part] = BoostedTrees().fit(x[~part], (y[~part] == 1).astype(float), times[~part]).predict(x[part])
     sure = np.zeros(len(y), bool)
     for kind in range(len(KINDS)):
         own = x[:, 0] == kind
-        sure |= own & (y == -1) & (score < np.quantile(score[own & (y == 1)], DOUBT))
+        real = own & (y == 1)
+        sure |= own & (y == -1) & (score < np.quantile(score[real], DOUBT, weights=times[real], method="inverted_cdf"))
     return sure
 
 
-def fit_judge(docs: DataFrame, precision: float = PRECISION, documents: int = SAMPLE_DOCUMENTS,
-              candidates: int = SAMPLE_CANDIDATES) -> tuple[BoostedTrees, dict[str, float]]:
-    """Trees and each kind's threshold from a sample of documents with digits or an @ sign, the same at every call."""
-    marked = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id", F.xxhash64("doc_id").alias("order"))
-    sample = marked.orderBy("order", "doc_id").limit(documents).select("doc_id").distinct()
-    rows = docs.join(F.broadcast(sample), "doc_id", "left_semi").select("doc_id", "text")
-    found = rows.select("doc_id", F.posexplode(training_rows(rows)).alias("i", "row")) \
-        .orderBy(F.xxhash64("doc_id", "i"), "row").limit(candidates).select("row").collect()
-    return fit_examples(typical_examples() + [r[0] for r in found], precision)
-
-
-def fit_examples(rows: list[list[float]], precision: float = PRECISION) -> tuple[BoostedTrees, dict[str, float]]:
-    """Trees and each kind's threshold from examples, a third of which is held out to find the thresholds."""
-    table = np.random.default_rng(0).permutation(np.array(rows, float))
-    x, y, held = table[:, :-1], table[:, -1], np.arange(len(table)) % 3 == 0
-    known = (y >= 0) | counterexamples(x, y, held)
-    x, y, held = x[known], (y[known] == 1).astype(float), held[known]
-    trial = BoostedTrees().fit(x[~held], y[~held])
-    score, truth, kind = trial.predict(x[held]), y[held], x[held, 0]
-    return BoostedTrees().fit(x, y), {k: precise_threshold(score[kind == i], truth[kind == i], precision) for i, k in enumerate(KINDS)}
+def fit_judge(docs: DataFrame, precision: float = PRECISION) -> tuple[BoostedTrees, dict[str, float]]:
+    """Trees and each kind's threshold from all documents, the same at every call."""
+    made_up = [(row, i % HELD_OUT == 0, 1) for i, row in enumerate(typical_examples())]
+    return fit_examples(made_up + sorted(map(tuple, counted_examples(docs).collect())), precision)
+
+
+def fit_examples(rows: list[tuple[list[float], bool, int]], precision: float = PRECISION) -> tuple[BoostedTrees, dict[str, float]]:
+    """Trees and each kind's threshold from examples, whether each is held out to find the thresholds, and how often it occurs."""
+    table, held, times = (np.array(column, kind) for column, kind in zip(zip(*rows), (float, bool, float)))
+    x, y = table[:, :-1], table[:, -1]
+    known = (y >= 0) | counterexamples(x, y, held, times)
+    x, y, held, times = x[known], (y[known] == 1).astype(float), held[known], times[known]
+    trial = BoostedTrees().fit(x[~held], y[~held], times[~held])
+    score, truth, kind, seen = trial.predict(x[held]), y[held], x[held, 0], times[held]
+    return BoostedTrees().fit(x, y, times), {
+        k: precise_threshold(score[kind == i], truth[kind == i], precision, seen[kind == i]) for i, k in enumerate(KINDS)}
 
 
 def judged_spans(text: str, judge: BoostedTrees, thresholds: dict[str, float]) -> list[tuple[str, int, int, bool, float]]:

@@ -5,8 +5,10 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from motionmetrics.llm.personal_data import judged_spans, strict_spans
+from motionmetrics.llm.boosting import BoostedTrees, precise_threshold
+from motionmetrics.llm.personal_data import counted_examples, examples, judged_spans, strict_spans
 
 
 def expected_spans(text):
@@ -47,3 +49,24 @@ def test_long_texts_take_seconds(text):
     began = time.time()
     judged_spans(text, Yes(), {k: 0.5 for k in ("email", "ip", "card", "phone")})
     assert time.time() - began < 20
+
+
+def test_every_document_teaches(spark):
+    # Made-up addresses: each document holds one of its own length, so each adds examples that no other has.
+    docs = spark.createDataFrame([(i, f"{'a' * (i % 50 + 1)}@{'b' * (i // 50 % 50 + 1)}.example") for i in range(5000)], "doc_id long, text string")
+    found = counted_examples(docs)
+    expected = sum(len(examples(r.text)) for r in docs.collect())
+    assert expected > 20_000 and found.agg(F.sum("times")).first()[0] == expected
+    assert found.count() < expected
+
+
+def test_examples_count_as_often_as_they_occur():
+    rng = np.random.default_rng(5)
+    x, times = rng.integers(0, 4, (60, 3)).astype(float), rng.integers(1, 5, 60)
+    y = (x[:, 0] > x[:, 1]).astype(float)
+    cut = precise_threshold(x[:, 2], y, 0.5, times)
+    assert cut == precise_threshold(np.repeat(x[:, 2], times), np.repeat(y, times), 0.5)
+    x = np.vstack([np.indices((4, 4, 4)).reshape(3, -1).T, x])
+    y, times = np.append(np.zeros(64), y), np.append(np.ones(64, int), times)
+    few, many = BoostedTrees().fit(x, y, times), BoostedTrees().fit(np.repeat(x, times, 0), np.repeat(y, times))
+    np.testing.assert_allclose(few.predict(x), many.predict(x), atol=1e-6)
