@@ -69,11 +69,11 @@ def take_deliveries(lake: Lake, staged: DataFrame, lines: DataFrame) -> DataFram
         known = lake.read(SPEEDS).select("game_id").distinct().join(games, "game_id", "left_anti")
         frames = join_checked(frames, known, "game_id", "left_anti")
         games = games.unionByName(frames.select("game_id")).distinct()
-    speeds = lake.write(frame_speed(frames, PUBLISHED), SPEEDS, mode="replace", groups=games, partition_by=("game_id",),
+    # A partitioned write reads its rows twice, to find ranges and to write them.
+    speeds = lake.write(stage_table(frame_speed(frames, PUBLISHED), "speeds"), SPEEDS, mode="replace", groups=games, partition_by=("game_id",),
                         cluster_by=("player_id", "frame_id"))
     vmax = lake.write(player_vmax(speeds, PUBLISHED), "silver/vmax_per_player_corrected")
-    silver = lake.write(tag_frames(speeds, vmax), "silver/tracking_silver_corrected", partition_by=("game_id",),
-                        cluster_by=("player_id", "frame_id"))
+    silver = lake.write(tag_frames(speeds, vmax), "silver/tracking_silver_corrected", partition_by=("game_id",), arranged=True)
     runs = lake.write(relative_runs(silver, PUBLISHED), "gold/relative_runs_corrected")
     lake.write(latest, TAKEN)
     return runs

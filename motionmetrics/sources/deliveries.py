@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..config import ALIVE
 from ..operators.joins import join_checked
 from ..schemas import TRACKING_COLUMNS
-from .landing import frames_of_lines, parse_lines
+from .landing import frames_of_lines, parse_lines, parsed_once
 
 DELIVERED_FILE = r"^tracking/([0-9]+)\.jsonl\.bz2$"
 DELIVERY = ["game_id", "delivery"]
@@ -21,7 +21,7 @@ DELIVERY = ["game_id", "delivery"]
 def delivered_lines(lines: DataFrame) -> DataFrame:
     """Parsed lines (file_name, delivery, line_no, value) with the game that the file is named for; other files are left out."""
     game = F.regexp_extract("file_name", DELIVERED_FILE, 1)
-    return parse_lines(lines.withColumn("game_id", game).where(F.col("game_id") != ""))
+    return parsed_once(parse_lines(lines.withColumn("game_id", game).where(F.col("game_id") != "")), DELIVERY)
 
 
 def judged_deliveries(parsed: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from ..config import ALIVE
 from ..operators.joins import join_checked
 from ..schemas import RAW_FRAME, TRACKING_COLUMNS
+from .tables import stage_table
 
 LANDING_ROOT = "/landing/"
 TRACKING_FILE = r"^/landing/tracking/([^/]+)\.jsonl\.bz2$"
@@ -75,6 +76,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ).withColumn("_bad", ~F.col("_blank") & (F.col("j").isNull() | F.col("j._corrupt").isNotNull() | ~single))
 
 
+def parsed_once(parsed: DataFrame, keys: list[str]) -> DataFrame:
+    """Parsed lines, stored for several uses with the columns ``keys``; only bad lines keep their text."""
+    return stage_table(parsed.select(*keys, "line_no", F.when(F.col("_bad"), F.col("value")).alias("value"), "_blank", "_bad", "j"), "parsed")
+
+
 def line_verdicts(games: DataFrame, parsed: DataFrame, staged_games: DataFrame) -> DataFrame:
     """Per discovered game: status (staged, empty, bad or ok), line counts and the first error."""
     counts = parsed.groupBy("game_id").agg(

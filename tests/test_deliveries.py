@@ -10,6 +10,7 @@ from motionmetrics.operators.kinematics import frame_speed, player_vmax, tag_fra
 from motionmetrics.operators.runs import relative_runs
 from motionmetrics.plans.delivery_jobs import CORRECTED, REFUSED, delivery_changes_job, redelivery_refresh_job, take_deliveries
 from motionmetrics.schemas import TRACKING, TRACKING_COLUMNS
+from motionmetrics.sources.deliveries import delivered_lines
 from motionmetrics.sources.tables import Lake
 
 LINES = "file_name string, delivery long, line_no long, value string"
@@ -99,3 +100,18 @@ def test_without_deliveries_nothing_changes(spark, tmp_path, games):
     folder = landed(spark, tmp_path, old["501"], old["502"], [])
     assert sorted(map(tuple, redelivery_refresh_job(spark, folder).collect())) == runs_of(spark, old["501"] + old["502"])
     assert delivery_changes_job(spark, folder).count() == 0
+
+
+def test_delivered_lines_are_parsed_once(spark, games):
+    rows = games[1]["501"]
+    table = spark.createDataFrame(lines("501", 1, rows) + lines("501", 2, rows, broken=True), LINES)
+    parsed = delivered_lines(table)
+    assert "from_json" not in parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert parsed.where("_bad").count() == parsed.where("value is not null").count() > 0
+
+
+def test_arranged_rows_are_stored_where_they_lie(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    rows = spark.range(0, 1000, 1, 4).selectExpr("id div 500 AS game", "id")
+    stored = lake.write(rows, "t", partition_by=("game",), arranged=True)
+    assert len(stored.inputFiles()) == 4 and sorted(map(tuple, stored.select("game", "id").collect())) == [(i // 500, i) for i in range(1000)]
