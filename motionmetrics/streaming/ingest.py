@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.joins import join_checked
 from ..schemas import TRACKING_COLUMNS
-from ..sources.landing import LANDING_ROOT, STAGED_GAME, TRACKING_FILE, frames_of_lines, line_verdicts, parse_lines
+from ..sources.landing import LANDING_ROOT, STAGED_GAME, TRACKING_FILE, frames_of_lines, line_verdicts, parse_lines, parsed_once
 from ..sources.tables import Lake, stage_table
 
 STREAM_FRAMES = "bronze/tracking_stream"
@@ -65,7 +65,7 @@ def stage_games(lines: DataFrame, staged_games: DataFrame, lake: Lake) -> None:
         known = known.unionByName(lake.read(STREAM_FRAMES).select("game_id"))
     if lake.exists(STREAM_QUARANTINE):
         known = known.unionByName(lake.read(STREAM_QUARANTINE).select("game_id"))
-    parsed = parse_lines(lines)
+    parsed = parsed_once(parse_lines(lines), ["game_id"])
     verdicts = line_verdicts(games, parsed, known).checkpoint()
     bad = verdicts.where(F.col("status") == "bad").select(
         "game_id", "error", F.current_timestamp().alias("seen_at")
