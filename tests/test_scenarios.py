@@ -112,6 +112,23 @@ def test_a_run_over_the_edge_of_a_frame_block_stays_whole(spark):
     assert spans(relative(speeds)) == [("ines", 32_746, 32_797)]
 
 
+def test_repeated_and_unclear_frames(spark):
+    """A repeated row counts once; a frame with two positions gives no speed, and none to the frame after it."""
+    rows = Course("ines", frame=4_090).leg(9, JOG).rows  # over the edge of a frame block, 4,096
+    moved = [(*r[:8], r[8] + 1, *r[9:]) for r in rows]
+    speeds = frame_speed(frames_df(spark, rows, rows[1:3], rows[1:2], moved[5:6], rows[5:6], moved[5:6]))
+    found = {r.frame_id: r.speed_kmh for r in speeds.collect()}
+    assert found == {f: None if f in (4_090, 4_096) else JOG * KMH for f in range(4_090, 4_100) if f != 4_095}
+    assert speeds.count() == 9
+
+
+def test_frames_are_compared_with_their_neighbours(spark, capsys):
+    """Speeds open one window per stretch of frames; one for every single frame takes far longer."""
+    speeds_of(spark, Course("ines")).explain()
+    windows = [line for line in capsys.readouterr().out.splitlines() if "- Window [" in line]
+    assert windows and not any("frame_id" in line.split("], [")[1] for line in windows)
+
+
 def test_figures_of_a_run_and_its_summary(spark):
     found = hsr_workflow(speeds_of(spark, Course("ines").leg(320, SPRINT).leg(44, STROLL).leg(75, SPRINT).leg(5, STROLL)), LIBRARY)
     assert found.runs.columns == RUN_COLUMNS
