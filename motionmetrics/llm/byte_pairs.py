@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import re
 from functools import lru_cache
 
@@ -32,12 +31,12 @@ class BytePairEncoder:
     """
 
     def __init__(self, tokenizer_file: str):
-        with open(tokenizer_file, encoding="utf-8") as f:
-            spec = json.load(f)
+        # The library is asked for the vocabulary, as the parsed file with all its merges would take more room than the encoder.
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         letters = _byte_letters()
-        special = {t["content"] for t in spec["added_tokens"]}
-        ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in special}
         self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.other = re.compile("|".join([BEYOND_LATIN.pattern, *map(re.escape, sorted(special))]))
 

@@ -18,8 +18,6 @@ copies in one task or emits its pairs one by one:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -27,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import small_batches
 from ..sources.tables import read_table, stage_table
 from .components import connected_components
 from .hashing import mix, word_hashes
@@ -38,8 +37,6 @@ RECALL = 0.9995
 MAX_VALUES = 64
 # n-grams that one side of a comparison holds, about; a single text may have more.
 BLOCK_GRAMS = 1 << 18
-# Texts that go to Python at a time. Their n-grams take more room than the texts, both in Python and in Spark.
-BATCH_ROWS = 1000
 
 
 def choose_bands(threshold: float, recall: float, max_values: int = MAX_VALUES) -> tuple[int, int]:
@@ -58,18 +55,6 @@ def choose_bands(threshold: float, recall: float, max_values: int = MAX_VALUES)
     return found
 
 
-@contextmanager
-def small_batches(spark: SparkSession, rows: int = BATCH_ROWS) -> Iterator[None]:
-    """Let Spark hand over fewer rows at a time than usual while a result is stored."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    usual = spark.conf.get(name)
-    spark.conf.set(name, rows)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, usual)
-
-
 def word_ngrams(text: str, words: int) -> np.ndarray:
     """Sorted distinct hashes of the n-grams of a text's lower-cased words.
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import small_batches
 from ..sources.tables import read_table, stage_table
 from .byte_pairs import byte_pair_encoder
 from .settings import tokenizer_file
@@ -125,9 +126,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, window: int
     Repeated rows are packed each by itself; no rows give no sequences.
     """
     cut = docs.select("doc_id", F.explode(cut_pieces(F.col("text"), tokenizer, end_id, window)).alias("p"))
-    pieces = stage_table(
-        cut.select("doc_id", "p.*").withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(NUMBERING_GROUPS))),
-        "pieces")
+    with small_batches(docs.sparkSession):
+        pieces = stage_table(
+            cut.select("doc_id", "p.*").withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(NUMBERING_GROUPS))),
+            "pieces")
     # At most window * NUMBERING_GROUPS rows, however many documents there are.
     groups = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = groups.select("length", "part", (F.sum("n").over(

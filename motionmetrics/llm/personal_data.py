@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import small_batches
 from ..sources.tables import read_table
 from .boosting import BoostedTrees, precise_threshold
 
@@ -259,7 +260,9 @@ def counterexamples(x: np.ndarray, y: np.ndarray, held: np.ndarray, times: np.nd
 def fit_judge(docs: DataFrame, precision: float = PRECISION) -> tuple[BoostedTrees, dict[str, float]]:
     """Trees and each kind's threshold from all documents, the same at every call."""
     made_up = [(row, i % HELD_OUT == 0, 1) for i, row in enumerate(typical_examples())]
-    return fit_examples(made_up + sorted(map(tuple, counted_examples(docs).collect())), precision)
+    with small_batches(docs.sparkSession):
+        counted = counted_examples(docs).collect()
+    return fit_examples(made_up + sorted(map(tuple, counted)), precision)
 
 
 def fit_examples(rows: list[tuple[list[float], bool, int]], precision: float = PRECISION) -> tuple[BoostedTrees, dict[str, float]]:

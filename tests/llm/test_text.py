@@ -10,6 +10,7 @@ import sentencepiece as spm
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
+from motionmetrics.llm import packing
 from motionmetrics.llm.boosting import BoostedTrees, precise_threshold
 from motionmetrics.llm.licenses import PHRASES, license_scan
 from motionmetrics.llm.packing import pack_documents, packing_plan
@@ -18,6 +19,8 @@ from motionmetrics.llm.sentence_pieces import decode_pieces, encode_pieces
 from motionmetrics.llm.settings import tokenizer_file
 from motionmetrics.llm.token_counts import UnigramCounter, token_counts, zipf_scores
 from motionmetrics.llm.toxicity import judge_toxicity
+from motionmetrics.session import BATCH_ROWS
+from motionmetrics.sources.tables import stage_table
 
 from .test_personal_spans import expected_spans
 
@@ -82,6 +85,14 @@ def test_packing_places_every_id_once(docs, none):
     assert pack_documents(none, file).count() == 0
 
 
+def test_packing_hands_few_texts_at_a_time_to_python(spark, docs, monkeypatch):
+    name, sizes = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    usual = spark.conf.get(name)
+    monkeypatch.setattr(packing, "stage_table", lambda df, label: (sizes.append(int(spark.conf.get(name))), stage_table(df, label))[1])
+    pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    assert sizes == [BATCH_ROWS] and spark.conf.get(name) == usual
+
+
 def test_a_plan_uses_the_histogram_with_little_padding():
     rng = np.random.default_rng(5)
     histogram = np.bincount(rng.integers(1, 1025, 20_000), minlength=1025)
