@@ -3,8 +3,9 @@
 Rows may arrive late, repeated or out of frame order, and a late row can
 join, split or extend a run.  Runs never cross games, so each micro-batch:
 
-1. stores its rows in a frame store partitioned by game and batch id
-   (overwritten on replay, so a replayed batch changes nothing);
+1. stores its live player frames, all that runs depend on, in a frame store
+   partitioned by game and batch id (overwritten on replay, so a replayed
+   batch changes nothing);
 2. recomputes the runs of just the games the batch touched from all of
    their stored rows, with the same operators as the batch jobs;
 3. replaces those games' partitions of the run table (dynamic partition
@@ -22,10 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..config import PUBLISHED, HsrConfig
-from ..operators.kinematics import frame_speed, tag_frames
+from ..config import BALL_ID, PUBLISHED, HsrConfig
+from ..operators.kinematics import frame_speed, live_frames, tag_frames
 from ..operators.runs import absolute_runs, relative_runs
 from ..schemas import RUN_COLUMNS, TRACKING_COLUMNS
+from ..session import unsorted_partitions
 from ..sources.tables import Lake
 
 
@@ -48,17 +50,17 @@ class LiveRuns:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*TRACKING_COLUMNS)
+        rows = live_frames(batch).where(F.col("player_id") != F.lit(BALL_ID)).select(*TRACKING_COLUMNS)
         # Folders are game first, then batch id: a replayed batch overwrites its own folders only,
         # and reading the touched games lists just their folders, however long the stream runs.
-        (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("game_id", "batch").parquet(self.store))
+        with unsorted_partitions(spark):
+            (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic").partitionBy("game_id", "batch").parquet(self.store))
         touched = [r[0] for r in rows.select("game_id").distinct().collect()]
-        if not touched:
-            return
         escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
         paths = [f"{self.store}/game_id={escape(g)}" for g in touched]
-        stored = (
+        # Rows without any live frame give an empty run table.
+        stored = rows if not touched else (
             spark.read.schema(rows.schema).option("basePath", self.store)
             .parquet(*paths)
             .where(F.col("game_id").isin(touched))
