@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
 import re
-from functools import lru_cache
+from dataclasses import dataclass, field
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
@@ -22,23 +24,41 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(rest)}
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """The tokens of a byte-level BPE file, small enough to go to every task; the file with its merges takes far more room."""
+
+    file: str
+    packed_ranks: bytes = field(compare=False, repr=False)
+    special: tuple[str, ...] = field(compare=False)
+
+
+def read_vocabulary(tokenizer_file: str) -> Vocabulary:
+    """Bytes and id of every token, and the strings of the special ones."""
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    letters = _byte_letters()
+    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+    return Vocabulary(tokenizer_file, pickle.dumps(ranks), tuple(sorted(special)))
+
+
 class BytePairEncoder:
     """Ids equal to those of the tokenizers library for a byte-level BPE file, without added special tokens.
 
     Latin texts go through tiktoken, which merges the same vocabulary several
     times faster; texts with other letters or with a special token's string go
-    through the library itself.
+    through the library itself, which is loaded at the first of them.
     """
 
-    def __init__(self, tokenizer_file: str):
-        # The library is asked for the vocabulary, as the parsed file with all its merges would take more room than the encoder.
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        letters = _byte_letters()
-        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in special}
-        self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.other = re.compile("|".join([BEYOND_LATIN.pattern, *map(re.escape, sorted(special))]))
+    def __init__(self, vocabulary: Vocabulary):
+        self.file = vocabulary.file
+        self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=pickle.loads(vocabulary.packed_ranks), special_tokens={})
+        self.other = re.compile("|".join([BEYOND_LATIN.pattern, *map(re.escape, vocabulary.special)]))
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_file(self.file)
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a text; null and empty texts have none."""
@@ -50,6 +70,6 @@ class BytePairEncoder:
 
 
 @lru_cache(maxsize=2)
-def byte_pair_encoder(tokenizer_file: str) -> BytePairEncoder:
-    """The encoder of this Python process for a vocabulary file."""
-    return BytePairEncoder(tokenizer_file)
+def byte_pair_encoder(vocabulary: Vocabulary) -> BytePairEncoder:
+    """The encoder of this Python process for a vocabulary."""
+    return BytePairEncoder(vocabulary)

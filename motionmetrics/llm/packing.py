@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..session import small_batches
 from ..sources.tables import read_table, stage_table
-from .byte_pairs import byte_pair_encoder
+from .byte_pairs import byte_pair_encoder, read_vocabulary
 from .settings import tokenizer_file
 
 WINDOW = 1024
@@ -103,10 +103,11 @@ def packing_plan(histogram: np.ndarray, window: int = WINDOW) -> list[tuple[list
 
 def cut_pieces(text: Column, tokenizer: str, end_id: int, window: int) -> Column:
     """Full windows of a text's ids (``end_id`` is added at the end) and the remainder, with each piece's CRC-32."""
+    vocabulary = read_vocabulary(tokenizer)
 
     @F.arrow_udf("array<struct<start: long, length: long, ids_crc32: long, doc_tokens: long>>")
     def pieces(texts: pa.Array) -> pa.Array:
-        encode, rows, ends = byte_pair_encoder(tokenizer).encode, [], [0]
+        encode, rows, ends = byte_pair_encoder(vocabulary).encode, [], [0]
         for value in texts:
             ids = np.append(encode(value.as_py()), np.uint32(end_id)).astype("<u4")
             rows += [(s, len(p := ids[s : s + window]), zlib.crc32(p.tobytes()), len(ids)) for s in range(0, len(ids), window)]

@@ -5,6 +5,8 @@ import pytest
 
 import corpus_pipeline
 from motionmetrics.llm.membership import without
+from motionmetrics.session import BATCH_ROWS
+from motionmetrics.sources.tables import stage_table
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +49,16 @@ def test_packing_takes_what_is_left_and_no_documents_give_no_sequences(spark, fo
     assert empty.columns == docs.columns and empty.count() == 0
 
 
+def test_judging_and_redacting_hand_few_texts_at_a_time_to_python(spark, folder, monkeypatch):
+    root, _ = folder
+    docs, name, sizes = spark.read.parquet(f"{root}/documents.parquet"), "spark.sql.execution.arrow.maxRecordsPerBatch", {}
+    usual = spark.conf.get(name)
+    monkeypatch.setattr(corpus_pipeline, "stage_table", lambda df, label: (sizes.update({label: int(spark.conf.get(name))}), stage_table(df, label))[1])
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.redact_personal_data):
+        stage(spark, docs, root)
+    assert sizes == {"toxic": BATCH_ROWS, "redacted": BATCH_ROWS} and spark.conf.get(name) == usual
+
+
 def test_rows_without_the_given_keys(spark):
     rows = spark.createDataFrame([(i,) for i in [None, *range(2000)]], "k long")
     keys = spark.range(0, 2000, 3).withColumnRenamed("id", "k")
