@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import pickle
+import json
 import re
-from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -24,23 +23,12 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(rest)}
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The tokens of a byte-level BPE file, small enough to go to every task; the file with its merges takes far more room."""
-
-    file: str
-    packed_ranks: bytes = field(compare=False, repr=False)
-    special: tuple[str, ...] = field(compare=False)
-
-
-def read_vocabulary(tokenizer_file: str) -> Vocabulary:
-    """Bytes and id of every token, and the strings of the special ones."""
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    letters = _byte_letters()
-    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
-    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
-    ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in special}
-    return Vocabulary(tokenizer_file, pickle.dumps(ranks), tuple(sorted(special)))
+def read_vocabulary(tokenizer_file: str) -> tuple[dict[bytes, int], list[str]]:
+    """Id of every token by its bytes, and the strings of the special ones."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        content = json.load(file)
+    letters, special = _byte_letters(), {t["content"] for t in content["added_tokens"]}
+    return {bytes(letters[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}, sorted(special)
 
 
 class BytePairEncoder:
@@ -51,10 +39,11 @@ class BytePairEncoder:
     through the library itself, which is loaded at the first of them.
     """
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.file = vocabulary.file
-        self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=pickle.loads(vocabulary.packed_ranks), special_tokens={})
-        self.other = re.compile("|".join([BEYOND_LATIN.pattern, *map(re.escape, vocabulary.special)]))
+    def __init__(self, tokenizer_file: str):
+        self.file = tokenizer_file
+        ranks, special = read_vocabulary(tokenizer_file)
+        self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.other = re.compile("|".join([BEYOND_LATIN.pattern, *map(re.escape, special)]))
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -70,6 +59,6 @@ class BytePairEncoder:
 
 
 @lru_cache(maxsize=2)
-def byte_pair_encoder(vocabulary: Vocabulary) -> BytePairEncoder:
-    """The encoder of this Python process for a vocabulary."""
-    return BytePairEncoder(vocabulary)
+def byte_pair_encoder(tokenizer_file: str) -> BytePairEncoder:
+    """The encoder of this Python process for a vocabulary file."""
+    return BytePairEncoder(tokenizer_file)

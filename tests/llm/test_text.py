@@ -12,7 +12,7 @@ from tokenizers import Tokenizer, models
 
 from motionmetrics.llm import packing
 from motionmetrics.llm.boosting import BoostedTrees, precise_threshold
-from motionmetrics.llm.byte_pairs import BytePairEncoder, read_vocabulary
+from motionmetrics.llm.byte_pairs import BytePairEncoder
 from motionmetrics.llm.licenses import PHRASES, license_scan
 from motionmetrics.llm.packing import pack_documents, packing_plan
 from motionmetrics.llm.personal_data import KINDS, fit_judge, personal_data_report, redacted
@@ -95,7 +95,7 @@ def test_packing_hands_few_texts_at_a_time_to_python(spark, docs, monkeypatch):
 
 
 def test_latin_texts_do_not_load_the_whole_tokenizer():
-    encoder = BytePairEncoder(read_vocabulary(file := tokenizer_file("byte_bpe_50k.json")))
+    encoder = BytePairEncoder(file := tokenizer_file("byte_bpe_50k.json"))
     model = Tokenizer.from_file(file)
     for text, loaded in (("Grüße, it's 12 o'clock", False), ("日本 and more", True)):
         assert encoder.encode(text).tolist() == model.encode(text, add_special_tokens=False).ids
