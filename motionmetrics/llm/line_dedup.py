@@ -1,9 +1,10 @@
 """Removing lines that repeat an earlier line, by an exact set-similarity join in Spark's own functions.
 
-A line is the set of its words.  With its words ordered from rare to common,
-two lines whose Jaccard similarity reaches the threshold must share one of
-their first few words, at places and with sizes that still allow enough
-overlap.  Only such pairs are verified, on the whole sets.
+A line is the set of its words.  Two lines whose Jaccard similarity reaches
+the threshold differ in few words.  When the words are dealt into more groups
+than that by their hashes, the lines have all words of one group in common.
+So each line gets a key for every group, and only lines that share a key are
+compared, on the whole sets.
 """
 
 from __future__ import annotations
@@ -17,26 +18,17 @@ from .membership import probably_in
 THRESHOLD = 0.9
 # Lines with fewer distinct words (blank ones, rules of dashes) are never removed.
 MIN_WORDS = 1
-# Words are ordered by the frequency of their hash group, the hash's first 12 bits: a table of fixed size for any corpus.
-FREQUENCY_GROUPS = 4096
-GROUP_SHIFT = 52
-# Early lines under each word with which all others under it are compared first.
+# Early lines under each key with which all others under it are compared first.
 LEADS = 4
 # A line with this share of all lines is looked up by a broadcast, as its copies would all meet in one task. There are at most 1 / COMMON of them.
 COMMON = 1e-4
 NOT_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def _group(word: Column) -> Column:
-    return F.shiftrightunsigned(word, GROUP_SHIFT).cast("int")
-
-
-def word_set(line: Column, places: Column) -> Column:
-    """A line's distinct words in lower case from rare to common, as hashes in which the group's place stands for the group."""
-    words = F.array_remove(F.split(F.lower(line), NOT_WORDS), "")
-    hashes = F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
-    return F.sort_array(F.transform(hashes, lambda h: F.shiftleft(F.get(places, _group(h)), GROUP_SHIFT).bitwiseOR(
-        h.bitwiseAND(F.lit((1 << GROUP_SHIFT) - 1)))))
+def word_set(line: Column) -> Column:
+    """The hashes of a line's distinct words in lower case, in ascending order."""
+    hashes = F.transform(F.split(F.lower(line), NOT_WORDS), lambda w: F.xxhash64(w))
+    return F.sort_array(F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit(""))))
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -46,97 +38,93 @@ def split_lines(docs: DataFrame) -> DataFrame:
     return hashed.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
-def rarity(docs: DataFrame) -> Column:
-    """For each frequency group its place from rare to common, as a constant array, counted over all words."""
-    words = split_lines(docs).select(F.explode(F.split(F.lower("line"), NOT_WORDS)).alias("word")).where("word != ''")
-    counts = dict(words.groupBy(_group(F.xxhash64("word")).alias("g")).count().collect())
-    order = sorted(range(FREQUENCY_GROUPS), key=lambda g: (counts.get(g, 0), g))
-    # Half of the places are below zero, as they become the first bits of signed numbers.
-    place = {g: i - FREQUENCY_GROUPS // 2 for i, g in enumerate(order)}
-    return F.split(F.lit(" ".join(str(place[g]) for g in range(FREQUENCY_GROUPS))), " ").cast("array<long>")
+def can_differ(n: Column, threshold: float) -> Column:
+    """Whether a set of n words can reach the threshold with a set other than itself; one with a word more comes closest."""
+    return n >= F.lit(threshold) * (n + 1) - F.lit(1e-9)
 
 
-def lines(docs: DataFrame, places: Column, threshold: float, min_words: int) -> DataFrame:
-    """Every line of enough words: where it is, its number of distinct words, a hash of its set, and what finds similar sets.
+def levels(n: Column, threshold: float) -> Column:
+    """The levels at which a set of n words meets every similar set of another size or of its own.
 
-    That is the prefix, the rare words of which similar sets share one, and the parity of the words in 64 hash groups.
+    At level k the words are dealt into about 2 ** (k / 2) groups. Two sets
+    meet at the first level with more groups than words in which they may
+    differ. That depends on both sizes, so a set can need more than one level.
     """
-    # A filter on a plain column would move below it and build every set a second time; it can't pass explode.
-    built = split_lines(docs).select("doc_id", "text_hash", "line_no", F.explode(F.array(word_set(F.col("line"), places))).alias("words"))
-    n = F.size("words")
-    prefix = (n - F.ceil(F.lit(threshold) * n - F.lit(1e-9)) + 1).cast("int")
-    parity = F.aggregate("words", F.lit(0).cast("long"), lambda s, w: s.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
-    longer = can_differ(n, threshold)
-    return built.where(n >= min_words).select(
-        "doc_id", "text_hash", "line_no", n.alias("n"), F.xxhash64("words").alias("set_hash"),
-        F.when(longer, parity).alias("parity"), F.when(longer, F.slice("words", F.lit(1), prefix)).alias("prefix"))
+    def level(other: Column) -> Column:
+        may_differ = F.floor(F.lit((1 - threshold) / (1 + threshold)) * (n + other) + F.lit(1e-9))
+        return F.ceil(2 * F.log2(may_differ + 0.5)).cast("int")
 
+    smallest, largest = F.ceil(F.lit(threshold) * n - F.lit(1e-9)), F.floor(n / F.lit(threshold) + F.lit(1e-9))
+    return F.sequence(F.greatest(F.lit(2), level(smallest)), level(largest))
 
-def by_prefix(sets: DataFrame) -> DataFrame:
-    """One row per set and word of its prefix."""
-    return sets.select("set_hash", "first", "n", "parity", F.posexplode("prefix").alias("place", "word"))
 
+def keyed_lines(docs: DataFrame, threshold: float, min_words: int) -> DataFrame:
+    """Every line of enough words with a row for each of its keys: where it is, its number of distinct words and a hash of its set.
 
-def may_match(threshold: float) -> Column:
-    """Whether b can be a later match of a, which shares a word with it, by order, sizes, place of the word and parity.
-
-    The parity of the words in 64 hash groups differs in at most as many places
-    as the sets have words apart, which turns away nearly all pairs that share
-    a common word by chance.
+    One row of each line is marked as ``whole``. Lines that can only match equal sets have no key and one row.
     """
-    needed = F.lit(threshold / (1 + threshold)) * (F.col("a.n") + F.col("b.n")) - F.lit(1e-9)
-    reachable = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-    # The cheap test that turns away most pairs comes first.
-    return ((F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= F.col("a.n") + F.col("b.n") - 2 * needed)
-            & (F.least("a.n", "b.n") >= F.lit(threshold) * F.greatest("a.n", "b.n") - F.lit(1e-9))
-            & (reachable >= needed)
+    built = split_lines(docs).select("doc_id", "text_hash", "line_no", word_set(F.col("line")).alias("words"))
+    n = F.size("words")
+    at = F.when(n < min_words, F.array().cast("array<int>")).when(can_differ(n, threshold), levels(n, threshold)).otherwise(F.array(F.lit(0)))
+    dealt = built.select("*", n.alias("n"), F.xxhash64("words").alias("set_hash"), F.posexplode(at).alias("turn", "level"))
+    dealt = dealt.withColumn("groups", F.floor(F.pow(F.lit(2.0), F.col("level") / 2) + 0.5))
+    # Marks at even distances among the sorted hashes: a group is what stands between two of them.
+    mark = "(2 * {} - groups) * (9223372036854775807 div groups)"
+    dealt = dealt.withColumn("words", F.expr(f"sort_array(concat(words, transform(sequence(0L, groups), g -> {mark.format('g')})))"))
+    dealt = dealt.select("*", F.explode(F.expr("sequence(0L, groups - 1)")).alias("group"))
+    start, end = (F.expr(f"cast(array_position(words, {mark.format(g)}) as int)") for g in ("group", "(group + 1)"))
+    dealt = dealt.withColumns({"start": start, "end": end})
+    return dealt.select("doc_id", "text_hash", "line_no", "n", "set_hash", ((F.col("turn") == 0) & (F.col("group") == 0)).alias("whole"),
+                        F.when(F.col("level") > 0, F.xxhash64(F.slice("words", F.col("start"), F.col("end") - F.col("start")))).alias("key"))
+
+
+def with_company(keyed: DataFrame, firsts: DataFrame) -> DataFrame:
+    """(set_hash, n, key, first) of the sets under each key that different sets share; most keys have one set only."""
+    keys = keyed.where("key is not null").select("set_hash", "n", "key")
+    shared = keys.groupBy("key").agg(F.min("set_hash").alias("low"), F.max("set_hash").alias("high")).where("low != high").select("key")
+    return probably_in(keys, "key", stage_table(shared, "shared_keys")).distinct().join(firsts.select("set_hash", "first"), "set_hash")
+
+
+def may_match(threshold: float) -> Column:
+    """Whether b can be a later match of a, with which it shares a key, by sizes and order."""
+    return ((F.least("a.n", "b.n") >= F.lit(threshold) * F.greatest("a.n", "b.n") - F.lit(1e-9))
             & (F.col("a.first") < F.col("b.first")))
 
 
-def pairs_with_leads(sets: DataFrame, threshold: float) -> DataFrame:
-    """Candidate pairs (a, b) of each set b with a few early sets a under each of its prefix words.
+def pairs(earlier: DataFrame, later: DataFrame, threshold: float) -> DataFrame:
+    """Candidate pairs (a, b) of each set b of ``later`` with the earlier ones of ``earlier`` under the same keys."""
+    return earlier.alias("a").join(later.alias("b"), (F.col("a.key") == F.col("b.key")) & may_match(threshold)).select(
+        F.col("a.set_hash").alias("a"), F.col("b.set_hash").alias("b")).distinct()
+
+
+def leads(sets: DataFrame) -> DataFrame:
+    """A few early sets under each key.
 
-    The sets that share a word are dealt into LEADS parts by their hash, and
+    The sets that share a key are dealt into LEADS parts by their hash, and
     the earliest of each part leads. However many near copies a line has, each
-    of them meets at most that many leads per word.
+    of them meets at most that many leads per key.
     """
-    rows = by_prefix(sets)
     # One plain column at a time, all by the same order, as Spark would sort the rows to aggregate structs.
     doc = F.col("first.doc_id")
-    leads = rows.withColumn("line_no", F.col("first.line_no")).groupBy("word", F.pmod("set_hash", F.lit(LEADS)).alias("part")).agg(
-        F.min(doc).alias("doc_id"), *[F.min_by(c, doc).alias(c) for c in ("line_no", "set_hash", "n", "parity", "place")])
-    leads = leads.withColumn("first", F.struct("doc_id", "line_no"))
-    leads = leads.hint("shuffle_hash")  # a few per word, so they fit in memory and the many rows needn't be sorted
-    return leads.alias("a").join(rows.alias("b"), (F.col("a.word") == F.col("b.word")) & may_match(threshold)).select(
-        F.col("a.set_hash").alias("a"), F.col("b.set_hash").alias("b")).distinct()
+    early = sets.withColumn("line_no", F.col("first.line_no")).groupBy("key", F.pmod("set_hash", F.lit(LEADS)).alias("part")).agg(
+        F.min(doc).alias("doc_id"), *[F.min_by(c, doc).alias(c) for c in ("line_no", "set_hash", "n")])
+    return early.withColumn("first", F.struct("doc_id", "line_no"))
 
 
-def pairs_with_all(sets: DataFrame, later: DataFrame, threshold: float) -> DataFrame:
-    """Candidate pairs (a, b) of each set b of ``later`` with every earlier one of ``sets``."""
-    return by_prefix(sets).alias("a").join(
-        by_prefix(later).alias("b"), (F.col("a.word") == F.col("b.word")) & may_match(threshold)).select(
-        F.col("a.set_hash").alias("a"), F.col("b.set_hash").alias("b")).distinct()
+def whole_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """(set_hash, words) of ``sets``, from their first places in the text."""
+    wanted = sets.select("set_hash", F.col("first").alias("at")).distinct()
+    found = probably_in(split_lines(docs).select(F.struct("doc_id", "line_no").alias("at"), "line"), "at", wanted.select("at"))
+    built = found.select(word_set(F.col("line")).alias("words")).select(F.xxhash64("words").alias("set_hash"), "words")
+    return built.join(wanted.select("set_hash"), "set_hash").dropDuplicates(["set_hash"])
 
 
-def matched(candidates: DataFrame, sets: DataFrame, docs: DataFrame, places: Column, threshold: float) -> DataFrame:
+def matched(candidates: DataFrame, whole: DataFrame, threshold: float) -> DataFrame:
     """set_hash of every b in ``candidates`` whose whole set reaches the threshold with that of an a."""
-    pairs = stage_table(candidates, "pairs")
-    paired = pairs.select(F.col("a").alias("set_hash")).union(pairs.select("b")).distinct()
-    # Whole sets only of the lines in some pair, from their first places in the text.
-    wanted = sets.select("set_hash", F.col("first").alias("at")).join(paired, "set_hash").select("at")
-    found = probably_in(split_lines(docs).select(F.struct("doc_id", "line_no").alias("at"), "line"), "at", wanted)
-    whole = found.select(F.explode(F.array(word_set(F.col("line"), places))).alias("words")).withColumn("set_hash", F.xxhash64("words"))
-    whole = stage_table(whole.join(paired, "set_hash").dropDuplicates(["set_hash"]), "paired_sets")
     side = lambda x: whole.select(F.col("set_hash").alias(x), F.col("words").alias(f"words_{x}"))
     shared = F.size(F.array_intersect("words_a", "words_b"))
     alike = shared >= F.lit(threshold) * (F.size("words_a") + F.size("words_b") - shared) - F.lit(1e-9)
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(alike).select(F.col("b").alias("set_hash")).distinct()
-
-
-def can_differ(n: Column, threshold: float) -> Column:
-    """Whether a set of n words can reach the threshold with a set other than itself; one with a word more comes closest."""
-    return n >= F.lit(threshold) * (n + 1) - F.lit(1e-9)
+    return candidates.join(side("a"), "a").join(side("b"), "b").where(alike).select(F.col("b").alias("set_hash")).distinct()
 
 
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int = MIN_WORDS) -> DataFrame:
@@ -147,22 +135,21 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int
     the earliest of them, so each is compared with that one first, and only
     lines still open are joined with all earlier ones.
     """
-    places = rarity(docs)
-    all_lines = stage_table(lines(docs, places, threshold, min_words), "lines")
+    keyed = stage_table(keyed_lines(docs, threshold, min_words), "lines")
+    all_lines = keyed.where("whole").select("set_hash", "doc_id", "text_hash", "line_no")
     at = F.struct("doc_id", "line_no")
-    sets = stage_table(all_lines.where(can_differ(F.col("n"), threshold)).groupBy("set_hash").agg(
-        F.min(at).alias("first"), *[F.first(c).alias(c) for c in ("n", "parity", "prefix")]), "sets")
+    firsts = stage_table(all_lines.groupBy("set_hash").agg(F.min(at).alias("first"), F.count("*").alias("copies")), "firsts")
 
-    settled = stage_table(matched(pairs_with_leads(sets, threshold), sets, docs, places, threshold), "settled")
+    sets = stage_table(with_company(keyed, firsts), "sets")
+    whole = stage_table(whole_sets(sets, docs), "whole_sets")
+    settled = stage_table(matched(pairs(leads(sets), sets, threshold), whole, threshold), "settled")
     still_open = sets.join(settled, "set_hash", "left_anti")
-    later = settled.union(matched(pairs_with_all(sets, still_open, threshold), sets, docs, places, threshold))
+    later = settled.union(matched(pairs(sets, still_open, threshold), whole, threshold))
 
-    firsts = all_lines.groupBy("set_hash").agg(F.min(at).alias("first"), F.count("*").alias("copies"))
     judged = firsts.join(later.withColumn("repeats", F.lit(True)), "set_hash", "left").where(F.col("repeats") | (F.col("copies") > 1))
     judged = stage_table(judged, "judged")
     common = F.col("copies") >= COMMON * all_lines.count()
-    spots = all_lines.select("set_hash", "doc_id", "text_hash", "line_no")
-    found = spots.join(F.broadcast(judged.where(common)), "set_hash").union(spots.join(judged.where(~common), "set_hash"))
+    found = all_lines.join(F.broadcast(judged.where(common)), "set_hash").union(all_lines.join(judged.where(~common), "set_hash"))
     return found.where(F.col("repeats") | (F.struct("doc_id", "line_no") != F.col("first"))).select("doc_id", "text_hash", "line_no")
 
 

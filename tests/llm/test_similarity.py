@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from motionmetrics.llm.components import connected_components
 from motionmetrics.llm.exact_search import exact_top_k
 from motionmetrics.llm.learned_partitions import nearest_neighbours
-from motionmetrics.llm.line_dedup import drop_repeated_lines
+from motionmetrics.llm.line_dedup import drop_repeated_lines, keyed_lines
 from motionmetrics.llm.near_duplicates import choose_bands, near_duplicate_classes, word_ngrams
 
 
@@ -138,3 +138,24 @@ def test_near_copies_match_a_line_that_is_not_the_earliest(spark):
     docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)], "doc_id long, text string")
     left = [r.doc_id for r in drop_repeated_lines(docs).where("text != ''").collect()]
     assert sorted(left) == [0, 1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("threshold", [0.7, 0.9])
+def test_similar_lines_share_a_key(spark, threshold):
+    rng = np.random.default_rng(5)
+    sets = []
+    for size in [*range(1, 60), 150, 400]:
+        words = [f"w{i}" for i in rng.choice(100_000, size, replace=False)]
+        sets += [words, words[1:], words[: int(np.ceil(threshold * size))], [*words[1:], "new"], [*words[2:], "new", "newer"]]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(sets)], "doc_id long, text string")
+    keys = {i: set() for i in range(len(sets))}
+    for r in keyed_lines(docs, threshold, 1).where("key is not null").collect():
+        keys[r.doc_id].add(r.key)
+    sets, chance = [set(words) for words in sets], 0
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a != b and len(a & b) >= threshold * len(a | b) - 1e-9:
+                assert keys[i] & keys[j], (i, j)
+            chance += bool(keys[i] & keys[j]) and i // 5 != j // 5
+    if threshold == 0.9:  # with more differences allowed, the groups of short lines are nearly empty
+        assert chance < 0.01 * len(sets) ** 2 / 2
