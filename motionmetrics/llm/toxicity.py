@@ -28,6 +28,8 @@ FOLDS = 3
 MIN_DOCUMENTS = 4
 KEPT_FEATURES = 6000
 STEPS = 120
+# Entries of the sparse rows that are counted at a time.
+PART = 1 << 18
 
 
 def word_features(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -85,8 +87,12 @@ def fit_linear(rows: Rows, earlier: np.ndarray, y: np.ndarray, use: np.ndarray)
     """Fit the rows in ``use`` (a mask) by accelerated gradient steps on the most telling features."""
     owner = rows.owner()
     seen = use[owner]
-    with_positive = np.bincount(rows.numbers[seen], y[owner][seen], FEATURES)
-    documents = np.bincount(rows.numbers[seen], minlength=FEATURES)
+    with_positive, documents = np.zeros(FEATURES), np.zeros(FEATURES)
+    for start in range(0, len(owner), PART):  # what is made of all entries at once would take several times their room
+        part = slice(start, start + PART)
+        numbers, own = rows.numbers[part][seen[part]], owner[part][seen[part]]
+        with_positive += np.bincount(numbers, y[own], FEATURES)
+        documents += np.bincount(numbers, minlength=FEATURES)
     share, n = (y[use].sum() + 0.5) / (use.sum() + 1), use.sum()
     telling = np.abs(with_positive - documents * share) / np.sqrt(documents * share * (1 - share) + 1)
     telling[documents < MIN_DOCUMENTS] = 0
@@ -94,8 +100,12 @@ def fit_linear(rows: Rows, earlier: np.ndarray, y: np.ndarray, use: np.ndarray)
     kept[np.argsort(-telling, kind="stable")[:KEPT_FEATURES]] = True
     kept &= telling > 1
     seen &= kept[rows.numbers]
-    numbers, place = np.unique(rows.numbers[seen], return_inverse=True)
-    values, own = rows.values[seen].astype(float), owner[seen]
+    place, values, own = rows.numbers[seen], rows.values[seen], owner[seen]
+    del owner, seen
+    numbers = np.flatnonzero(np.bincount(place, minlength=FEATURES))
+    places = np.zeros(FEATURES, np.int32)
+    places[numbers] = np.arange(len(numbers))
+    place = places[place]
 
     weights, extra, bias = np.zeros(len(numbers)), np.zeros(earlier.shape[1]), np.log(share / (1 - share))
     speed = [np.zeros_like(weights), np.zeros_like(extra), 0.0]

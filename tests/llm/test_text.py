@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -19,7 +20,7 @@ from motionmetrics.llm.personal_data import KINDS, fit_judge, personal_data_repo
 from motionmetrics.llm.sentence_pieces import decode_pieces, encode_pieces
 from motionmetrics.llm.settings import tokenizer_file
 from motionmetrics.llm.token_counts import UnigramCounter, token_counts, zipf_scores
-from motionmetrics.llm.toxicity import judge_toxicity
+from motionmetrics.llm.toxicity import Rows, fit_linear, judge_toxicity
 from motionmetrics.session import BATCH_ROWS
 from motionmetrics.sources.tables import stage_table
 
@@ -195,3 +196,17 @@ def test_rare_toxic_words_are_learned_from_many_documents(spark):
 
 def test_tokenizer_folder_comes_from_the_environment():
     assert tokenizer_file("a") == os.path.join(os.environ["TOKENIZER_DIR"], "a") and tokenizer_file("a", "/b") == "/b/a"
+
+
+def test_fitting_takes_little_more_memory_than_its_rows():
+    rng = np.random.default_rng(1)
+    features = [np.unique((rng.random(500) ** 4 * 20_000).astype(np.int32)) for _ in range(4000)]
+    rows = Rows.of([(numbers, rng.random(len(numbers)).astype(np.float32)) for numbers in features])
+    labels = (rng.random(4000) < 0.4).astype(float)
+    tracemalloc.start()
+    try:
+        fit_linear(rows, np.zeros((4000, 0)), labels, np.ones(4000, bool))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 2.5 * (rows.numbers.nbytes + rows.values.nbytes)
