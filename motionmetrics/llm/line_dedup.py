@@ -86,8 +86,14 @@ def with_company(keyed: DataFrame, firsts: DataFrame) -> DataFrame:
 
 
 def may_match(threshold: float) -> Column:
-    """Whether b can be a later match of a, with which it shares a key, by sizes and order."""
-    return ((F.least("a.n", "b.n") >= F.lit(threshold) * F.greatest("a.n", "b.n") - F.lit(1e-9))
+    """Whether b can be a later match of a, with which it shares a key, by order, sizes and parity.
+
+    The parity of the words in 64 hash groups differs in at most as many places
+    as the sets have words apart, which turns away most pairs that share a key only.
+    """
+    apart = F.lit((1 - threshold) / (1 + threshold)) * (F.col("a.n") + F.col("b.n")) + F.lit(1e-6)
+    return ((F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= apart)
+            & (F.least("a.n", "b.n") >= F.lit(threshold) * F.greatest("a.n", "b.n") - F.lit(1e-9))
             & (F.col("a.first") < F.col("b.first")))
 
 
@@ -107,16 +113,18 @@ def leads(sets: DataFrame) -> DataFrame:
     # One plain column at a time, all by the same order, as Spark would sort the rows to aggregate structs.
     doc = F.col("first.doc_id")
     early = sets.withColumn("line_no", F.col("first.line_no")).groupBy("key", F.pmod("set_hash", F.lit(LEADS)).alias("part")).agg(
-        F.min(doc).alias("doc_id"), *[F.min_by(c, doc).alias(c) for c in ("line_no", "set_hash", "n")])
+        F.min(doc).alias("doc_id"), *[F.min_by(c, doc).alias(c) for c in ("line_no", "set_hash", "n", "parity")])
     return early.withColumn("first", F.struct("doc_id", "line_no"))
 
 
 def whole_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """(set_hash, words) of ``sets``, from their first places in the text."""
+    """(set_hash, words, parity) of ``sets``, from their first places in the text."""
     wanted = sets.select("set_hash", F.col("first").alias("at")).distinct()
     found = probably_in(split_lines(docs).select(F.struct("doc_id", "line_no").alias("at"), "line"), "at", wanted.select("at"))
     built = found.select(word_set(F.col("line")).alias("words")).select(F.xxhash64("words").alias("set_hash"), "words")
-    return built.join(wanted.select("set_hash"), "set_hash").dropDuplicates(["set_hash"])
+    parity = F.aggregate("words", F.lit(0).cast("long"), lambda s, w: s.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
+    return built.join(wanted.select("set_hash"), "set_hash").dropDuplicates(["set_hash"]).withColumn("parity", parity)
 
 
 def matched(candidates: DataFrame, whole: DataFrame, threshold: float) -> DataFrame:
@@ -142,6 +150,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int
 
     sets = stage_table(with_company(keyed, firsts), "sets")
     whole = stage_table(whole_sets(sets, docs), "whole_sets")
+    sets = sets.join(whole.select("set_hash", "parity"), "set_hash")
     settled = stage_table(matched(pairs(leads(sets), sets, threshold), whole, threshold), "settled")
     still_open = sets.join(settled, "set_hash", "left_anti")
     later = settled.union(matched(pairs(sets, still_open, threshold), whole, threshold))
